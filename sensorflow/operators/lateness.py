@@ -30,7 +30,9 @@ _DAY_MICROS = 86_400_000_000
 #: Largest window-end table the audit broadcasts; beyond it the join shuffles.
 BROADCAST_ROW_LIMIT = 5_000_000
 
-_POSITION = F.struct("kafka_ts", *RECORD_KEY)
+def _position():
+    """Arrival position of a record: broker time, then partition, then offset."""
+    return F.struct("kafka_ts", *RECORD_KEY)
 
 
 def _grid_floor(micros, step: int):
@@ -50,8 +52,8 @@ def first_closers(timed: DataFrame, minutes: int, delay_seconds: int) -> DataFra
     closes = _grid_floor(micros - F.lit(delay_seconds * 1_000_000), step)
     own_end = _grid_floor(micros, step) + F.lit(step)
     pairs = F.array(
-        F.struct(closes.alias("end_us"), _POSITION.alias("pos")),
-        F.struct(own_end.alias("end_us"), F.lit(None).cast(timed.select(_POSITION.alias("p")).schema["p"].dataType).alias("pos")),
+        F.struct(closes.alias("end_us"), _position().alias("pos")),
+        F.struct(own_end.alias("end_us"), F.lit(None).cast(timed.select(_position().alias("p")).schema["p"].dataType).alias("pos")),
     )
     ends = (
         timed.select(F.explode(pairs).alias("_e"))
@@ -84,7 +86,7 @@ def flag_late(records: DataFrame, lookup: DataFrame, minutes: int = 1, delay_sec
     first = pin(first_closers(timed, minutes, delay_seconds))
     side = F.broadcast(first) if first.count() <= BROADCAST_ROW_LIMIT else first
     flagged = known.join(side, known["window.end"] == side["end"], "left")
-    late = F.coalesce(F.col("first") < _POSITION, F.lit(False))
+    late = F.coalesce(F.col("first") < _position(), F.lit(False))
     return flagged.select(*known.columns, late.alias("late"))
 
 
