@@ -21,17 +21,19 @@ READING_COLUMNS = ("device_type_id", "event_time", "temperature", "humidity")
 def parse_column(df: DataFrame, text: str, keep: Sequence[str], flag: bool = False) -> DataFrame:
     """``keep`` columns plus the four typed reading fields parsed from column ``text``.
 
-    The JSON is parsed once per row; the typed fields are derived from that one parse.
-    With ``flag`` an ``is_object`` column tells whether the text was a JSON object.
+    The JSON is parsed once per row and the typed fields come out of a one-element
+    ``inline``: a later filter on a typed field then stays above the parse, where
+    Catalyst would otherwise push it below a plain projection and parse every
+    payload a second time inside the filter.  With ``flag`` an ``is_object`` column
+    tells whether the text was a JSON object.
     """
     staged = df.select(*keep, payload_struct(text).alias("_raw"))
     raw = F.col("_raw")
     typed = typed_fields(raw)
-    cols = [F.col(c) for c in keep]
+    fields = [typed[name].alias(name) for name in READING_COLUMNS]
     if flag:
-        cols.append(is_object(raw).alias("is_object"))
-    cols += [typed[name].alias(name) for name in READING_COLUMNS]
-    return staged.select(*cols)
+        fields.insert(0, is_object(raw).alias("is_object"))
+    return staged.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def parse_records(records: DataFrame, keep: Sequence[str] = ("kafka_partition", "kafka_offset"), flag: bool = False) -> DataFrame:

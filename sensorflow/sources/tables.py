@@ -23,4 +23,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared columns, in a UTC session."""
     ensure_utc(spark)
-    return spark.read.parquet(table_path(root, name)).select(*TABLE_COLUMNS[name])
+    return spread(spark.read.parquet(table_path(root, name)).select(*TABLE_COLUMNS[name]))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when its files split into fewer tasks than that.
+
+    Parquet splits at row-group boundaries; a table stored as one or two large row
+    groups would otherwise parse its payloads in one or two tasks.  A large table
+    already scans in many tasks and is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
