@@ -77,8 +77,8 @@ class ConsoleSink:
 
     def write(self, lines: DataFrame, batch_id: int) -> None:
         out = self.out or sys.stdout
-        for row in lines.select("line").toLocalIterator():
-            out.write(f"{row['line']}\n")
+        for row in lines.select("line").toLocalIterator(prefetchPartitions=True):
+            out.write(f"{row[0]}\n")
         out.flush()
         if self.log_folder:
             BatchTable(self.log_folder).write(lines.select("line"), batch_id)

@@ -16,6 +16,10 @@ TABLE_COLUMNS = {
 }
 
 
+#: Tables that grow with the data; the rest are small dimensions.
+FACT_TABLES = ("sensor_messages", "landing_lines", "sensor_readings")
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -23,7 +27,8 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet`` with its declared columns, in a UTC session."""
     ensure_utc(spark)
-    return spread(spark.read.parquet(table_path(root, name)).select(*TABLE_COLUMNS[name]))
+    df = spark.read.parquet(table_path(root, name)).select(*TABLE_COLUMNS[name])
+    return spread(df) if name in FACT_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
