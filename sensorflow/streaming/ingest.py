@@ -26,7 +26,15 @@ def new_records(batch: DataFrame, table: BatchTable, batch_id: int) -> DataFrame
     if not path_exists(spark, table.folder):
         return once
     bounds = once.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
-    earlier = spark.read.parquet(table.folder).where(F.col("batch_id") < batch_id).select(*RECORD_KEY)
+    span = bounds.agg(F.min("_lo"), F.max("_hi")).first()
+    if span[0] is None:
+        return once
+    # Folder pruning on batch_id, row-group pruning on the offset span, then the exact ranges.
+    earlier = (
+        spark.read.parquet(table.folder)
+        .where((F.col("batch_id") < batch_id) & F.col("kafka_offset").between(span[0], span[1]))
+        .select(*RECORD_KEY)
+    )
     # Only the offset ranges this batch covers can hold its records again.
     seen = earlier.join(F.broadcast(bounds), "kafka_partition").where(
         F.col("kafka_offset").between(F.col("_lo"), F.col("_hi"))

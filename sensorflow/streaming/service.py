@@ -71,7 +71,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--starting-offsets", default="latest")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO)
-    spark = SparkSession.builder.appName("sensor-window-aggregates").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("sensor-window-aggregates")
+        .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.adaptive.enabled", "true")
+        # Window state can be large on a busy topic; RocksDB keeps it off the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .getOrCreate()
+    )
     root = checkpoint_root(spark)
     if args.dimension_url:
         props = {k: v for k, v in (("user", args.dimension_user), ("password", args.dimension_password)) if v}

@@ -166,3 +166,45 @@ def test_open_windows_complement_closed(spark, sf001, stored):
     assert open_rows.where(F.col("window_end") <= F.lit(mark)).count() == 0
     all_rows = backfill.batch_window_backfill(spark, sf001)
     assert all_rows.where(F.col("window_end") > F.lit(mark)).count() == open_rows.count()
+
+
+def test_approx_median_within_rank_error(spark, sf001):
+    exact = backfill.window_aggregates_hourly(spark, sf001)
+    approx = backfill.approx_window_medians(spark, sf001)
+    from sensorflow.operators.enrich import enrich
+    from sensorflow.plans import inputs
+    snap = inputs.snapshot(spark, sf001)
+    enriched = enrich(inputs.timed_readings(inputs.records(spark, sf001)), snap.lookup_side())
+    groups = collections.defaultdict(list)
+    for r in enriched.where("humidity is not null").withColumn("w", F.date_trunc("hour", "event_time")).collect():
+        groups[(r["w"], r["device_type"])].append(r["humidity"])
+    checked = 0
+    for r in approx.collect():
+        vals = sorted(groups.get((r["window_start"], r["device_type"]), []), key=lambda v: (math.isnan(v), v))
+        m = r["approx_median_humidity"]
+        if not vals:
+            assert m is None
+            continue
+        n = len(vals)
+        ranks = [i + 1 for i, v in enumerate(vals) if v == m or (math.isnan(v) and math.isnan(m))]
+        assert any(abs(k - n / 2) <= 0.01 * n + 1 for k in ranks)
+        checked += 1
+    assert checked > 0
+    assert rows_of(exact, ["window_start", "device_type", "avg_temperature", "events_count"]) == \
+        rows_of(approx, ["window_start", "device_type", "avg_temperature", "events_count"])
+
+
+def test_archive_summary_and_unknown_types_brute_force(spark, sf001, stored):
+    recs, types = stored
+    archive = spark.read.parquet(f"{sf001}/sensor_readings.parquet").collect()
+    got = {r["device_type_id"]: r for r in audits.reading_summary(spark, sf001).collect()}
+    per = collections.Counter(r["device_type_id"] for r in archive)
+    assert {i: got[i]["readings"] for i in types} == {i: per.get(i, 0) for i in types}
+    assert {r["total_readings"] for r in got.values()} == {len(archive)}
+    unknown = collections.defaultdict(list)
+    for r in recs.values():
+        dev, et, _, _ = brute_parse(r["payload"])
+        if et is not None and dev not in types:
+            unknown[dev].append(et)
+    want = sorted(((k, len(v), min(v), max(v)) for k, v in unknown.items()), key=repr)
+    assert rows_of(audits.unknown_type_readings(spark, sf001)) == want
