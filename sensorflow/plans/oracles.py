@@ -24,6 +24,9 @@ def reference_sql() -> dict[str, str]:
         "batch_window_backfill": window_backfill_sql(1),
         "window_aggregates_hourly": window_backfill_sql(60),
         "archive_window_backfill": _sql("window_aggregates_from_archive"),
+        "landing_window_aggregates": _sql("window_aggregates_from_landing"),
+        "parse_readings": _sql("parse_readings"),
+        "parse_landing_lines": _sql("parse_landing_lines"),
         "dimension_count": "SELECT CAST(count(*) AS BIGINT) AS type_count FROM device_types",
         "dimension_listing": _sql("dimension_listing"),
         "shared_type_names": _sql("shared_type_names"),
