@@ -5,8 +5,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from helpers import SEED, at, records, rows_of, seed_snapshot, wire
-from sensorflow.operators.windows import AGGREGATE_COLUMNS
+from helpers import SEED, records, rows_of, seed_snapshot, wire
 from sensorflow.session import run_folder
 from sensorflow.sources.records import record_file_stream
 from sensorflow.sources.sinks import BatchTable, ConsoleSink, TopicSink

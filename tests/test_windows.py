@@ -1,9 +1,7 @@
 """Window aggregates, rounding and the published formats, on hand-written readings."""
 
-import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import SEED, at, records, rows_of, seed_snapshot, wire
 from sensorflow.operators.enrich import enrich
