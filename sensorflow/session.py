@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 #: Readings carry naive wall-clock times; every job reads and labels them as UTC.
 SESSION_TIME_ZONE = "UTC"
 
@@ -27,9 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every node can reach"
-        )
+        # Only a single-machine session gets here; a cluster sets spark.checkpoint.dir.
+        root = tempfile.mkdtemp(prefix="run-")
+        log.warning("spark.checkpoint.dir is unset; using %s for this session", root)
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
