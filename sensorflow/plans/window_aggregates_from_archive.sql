@@ -1,7 +1,7 @@
 -- Reference SQL (DuckDB) for the 1-minute window backfill over the typed archive:
 -- every row one reading, repeats included, rows without a time or a known id dropped.
 WITH enriched AS (
-    SELECT time_bucket(INTERVAL 1 MINUTE, CAST(r.event_time AS TIMESTAMP), TIMESTAMP '1970-01-01') AS window_start,
+    SELECT time_bucket(INTERVAL 1 MINUTE, timezone('UTC', r.event_time), TIMESTAMP '1970-01-01') AS window_start,
            d.type_name AS device_type, r.temperature, r.humidity
     FROM sensor_readings r JOIN device_types d ON r.device_type_id = d.id
     WHERE r.event_time IS NOT NULL
