@@ -211,3 +211,15 @@ def test_archive_summary_and_unknown_types_brute_force(spark, sf001, stored):
             unknown[dev].append(et)
     want = sorted(((k, len(v), min(v), max(v)) for k, v in unknown.items()), key=repr)
     assert rows_of(audits.unknown_type_readings(spark, sf001)) == want
+
+
+@pytest.mark.parametrize("name", ["batch_window_backfill", "landing_window_aggregates", "archive_window_backfill",
+                                  "parse_readings", "parse_landing_lines", "duplicate_deliveries",
+                                  "rejected_update_batches"])
+def test_odd_rows_match_reference_sql(spark, odd, name):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{odd}/{table}.parquet'")
+    df = JOBS[name](spark, odd)
+    assert rows_of(df) == _duck_rows(con, reference_sql()[name], df.columns)
