@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from functools import lru_cache
@@ -29,26 +28,45 @@ KNOWN_WORDS = 400_000
 class WordTokenizer:
     """Token ids of texts, tokenizing each different word once.
 
-    It is for tokenizers that drop white space and never join characters across it: there the ids of
-    a text are those of its words in turn.
+    It is for tokenizers that lower the case, drop white space, split letters from other characters
+    and mark the ends of words: there the ids of a text are those of its words in turn, and the marks
+    tell apart the ids of words that are tokenized together.
     """
 
+    #: ASCII punctuation, but for the apostrophe, after a letter or digit: always a new word.
+    SPLIT = re.compile(r"(?<=[^\W_])([!-&(-/:-@\[-`{-~])")
+
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, new: list[str]) -> None:
+        plain, other = [x for x in new if x.isalpha()], [x for x in new if not x.isalpha()]
+        for at in range(0, len(plain), 2000):
+            part = plain[at : at + 2000]
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            if len(ends) == len(part):
+                self.known.update(zip(part, map(ids.tobytes().__getitem__, map(slice, [0, *ends], ends))))
+            else:
+                other += part
+        for at in range(0, len(other), 20_000):
+            part = other[at : at + 20_000]
+            for word, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(x.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as unsigned 32-bit integers."""
-        split = [re.sub("[\n\r\t]", " ", x).split(" ") for x in texts]
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        # Only the tokenizer lowers a capital sigma alike at the end of a word and elsewhere.
+        lower = (x if "\u03a3" in x else x.lower() for x in texts)
+        split = [self.SPLIT.sub(r" \1", x).replace("\n", " ").split(" ") for x in lower]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
-        for at in range(0, len(new), 20_000):
-            part = new[at : at + 20_000]
-            for word, x in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = array("I", x.ids).tobytes()
-        return [b"".join([known[w] for w in words]) for words in split]
+            self.known = {"": b""}
+        self._learn(list(set().union(*split) - self.known.keys()))
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -71,7 +89,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
         texts = texts.fillna("").tolist()
         for at in range(0, len(texts), 500):
             for ids in encoder.encode(texts[at : at + 500]):
-                ids += array("I", [end_id]).tobytes()
+                ids += np.array([end_id], "<u4").tobytes()
                 pieces = (ids[i : i + 4 * capacity] for i in range(0, len(ids), 4 * capacity))
                 out.append([{"length": len(x) // 4, "ids_crc32": zlib.crc32(x), "ids": x if keep_ids else None} for x in pieces])
         return pd.Series(out)
@@ -211,7 +229,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     length is gathered in one task.  An empty table gives an empty result.
     """
     spark = pieces.sparkSession
-    ordered = pin(pieces.repartitionByRange("length", "doc_id", "piece").sortWithinPartitions("length", "doc_id", "piece"))
+    # Stored first, since a range sort reads its input twice.
+    ordered = pin(pin(pieces).repartitionByRange("length", "doc_id", "piece").sortWithinPartitions("length", "doc_id", "piece"))
     ordered = ordered.withColumn("_at", F.monotonically_increasing_id())
     ordered = ordered.withColumn("_part", F.shiftright("_at", 33)).withColumn("_at", F.col("_at").bitwiseAND(F.lit((1 << 33) - 1)))
     # Each part of the sorted table holds few lengths, so this has little more rows than there are lengths and parts.
