@@ -15,7 +15,7 @@ from sensorflow.llm.text import lower_words
 from sensorflow.session import pin
 
 #: Words whose counts every task holds; the counts of all others are joined.
-FREQUENT = 1 << 16
+FREQUENT = 1 << 15
 #: Outputs of the softmax: classes of as many words each. The first output is any other word.
 CLASSES = WORDS = 16
 OUTPUTS = CLASSES * WORDS
@@ -143,12 +143,19 @@ def fit(contexts: DataFrame, steps: int = 10) -> Model:
                         sums[1, :, CLASSES + k :: WORDS] += np.bincount(place, n * of_word[:, k], ROWS * CLASSES).reshape(ROWS, CLASSES)
         yield pd.DataFrame({"sums": [sums.astype(np.float32).tobytes()]})
 
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(2 * ROWS * (CLASSES + OUTPUTS), np.float32)
+        for batch in batches:
+            for sums in batch["sums"]:
+                total += np.frombuffer(sums, np.float32)
+        yield pd.DataFrame({"sums": [total.tobytes()]})
+
     for _ in range(steps):
         shared = contexts.sparkSession.sparkContext.broadcast(model)
-        total = np.zeros((2, ROWS, CLASSES + OUTPUTS))
-        for row in contexts.mapInPandas(gradient, "sums binary").collect():
-            total += np.frombuffer(row["sums"], np.float32).reshape(total.shape)
-        observed, expected = total
+        parts = contexts.mapInPandas(gradient, "sums binary").repartition(1)  # one row from each task
+        total = parts.mapInPandas(add, "sums binary").first()["sums"]
+        shared.destroy()
+        observed, expected = np.frombuffer(total, np.float32).astype(float).reshape(2, ROWS, CLASSES + OUTPUTS)
         step = 0.7 * (observed - expected) / (np.maximum(observed, expected) + 5)
         model = Model(model.classes + step[:, :CLASSES], model.words + step[:, CLASSES:].reshape(ROWS, CLASSES, WORDS))
     return model
@@ -171,10 +178,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     train, context = docs.where("not held_out"), docs.sparkSession.sparkContext
     counts = pin(count_tokens(train))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.length("word") > 0).orderBy(F.desc("count"), "word").limit(FREQUENT - 1).collect()
+    top = counts.where(F.length("word") > 0).orderBy(F.desc("count"), "word").limit(FREQUENT - 1).toPandas()
     ends = sum(r["count"] for r in counts.where(F.length("word") == 0).collect())
-    rank = context.broadcast({END: 0, **{bytes(r["word"]): i for i, r in enumerate(top, 1)}})
-    known = np.array([ends, *(r["count"] for r in top)], float)
+    rank = context.broadcast({END: 0, **{bytes(w): i for i, w in enumerate(top["word"], 1)}})
+    known = np.append(ends, top["count"]).astype(float)
     weight = np.append(np.log10(known + PRIOR), np.zeros(FREQUENT + 1 - len(known)))
     mass = total + PRIOR * (distinct + 1)
     others = max(mass - float((known[: OUTPUTS - 1] + PRIOR).sum()), PRIOR)
