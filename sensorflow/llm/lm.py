@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from sensorflow.llm.text import lower_words
 from sensorflow.session import pin
 
-#: Words whose counts every task holds; the counts of all others are joined.
-FREQUENT = 1 << 15
+#: Every task holds the counts of words with over this part of all tokens, which are fewer than this;
+#: the counts of all others are joined.
+FREQUENT = 1 << 17
 #: Outputs of the softmax: classes of as many words each. The first output is any other word.
 CLASSES = WORDS = 16
 OUTPUTS = CLASSES * WORDS
@@ -178,7 +179,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     train, context = docs.where("not held_out"), docs.sparkSession.sparkContext
     counts = pin(count_tokens(train))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.where(F.length("word") > 0).orderBy(F.desc("count"), "word").limit(FREQUENT - 1).toPandas()
+    top = counts.where((F.length("word") > 0) & (F.col("count") > total / FREQUENT)).toPandas()
+    top = top.sort_values(["count", "word"], ascending=[False, True])
     ends = sum(r["count"] for r in counts.where(F.length("word") == 0).collect())
     rank = context.broadcast({END: 0, **{bytes(w): i for i, w in enumerate(top["word"], 1)}})
     known = np.append(ends, top["count"]).astype(float)
