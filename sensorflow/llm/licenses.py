@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from sensorflow.llm.text import lower_ascii
+from sensorflow.session import pin
 
 #: Words are runs of small letters, digits and characters outside ASCII.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -66,6 +67,7 @@ def license_places(docs: DataFrame, notices: dict[str, str] = NOTICES, least_sha
     template = ["doc_id", "text_hash", "template", "label", "name", "length", "pairs"]
     votes = pairs.join(known, same).select(*template, "place", (F.col("place") - F.col("at")).alias("diagonal")).distinct()
     diagonals = votes.groupBy(*template, "diagonal").agg(F.count("*").alias("votes"), F.min("place").alias("first"), F.max("place").alias("last"))
+    diagonals = pin(diagonals)  # few rows, used for names and for notices
 
     names = diagonals.where("name and votes = pairs").select("doc_id", "text_hash", F.col("diagonal").alias("start"), "label", F.lit(None).cast("double").alias("share"))
     line = W.partitionBy("doc_id", "text_hash", "template").orderBy("diagonal")
