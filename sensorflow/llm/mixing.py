@@ -35,7 +35,7 @@ def targets(sizes: Sequence[int], weights: Sequence[float], most_repeats: float)
         rest, weight = total - sum(out), sum(weights[i] for i in open_)
         full = {i for i in open_ if rest * weights[i] / weight > most_repeats * sizes[i]}
         for i in full or open_:
-            out[i] = most_repeats * sizes[i] if full else rest * weights[i] / weight
+            out[i] = float(most_repeats * sizes[i]) if full else rest * weights[i] / weight
         if not full:
             break
         open_ -= full

@@ -80,13 +80,13 @@ def _search_shard(k: int):
         if len(rows) and len(queries):
             ids = rows["id"].to_numpy(np.int64)
             widths = rows["vector"].map(len).to_numpy()
-            for width, asked in queries.groupby(queries["vector"].map(len)):
+            for width, asked in queries.groupby(queries["query"].map(len)):
                 here = np.flatnonzero(widths == width)
                 if not len(here) or not width:
                     continue
                 vectors = np.stack(rows["vector"].iloc[here].to_list()).astype(np.int64)
                 tree = build(vectors)
-                for own, query, floor in zip(asked["query_id"], asked["vector"], asked["floor"]):
+                for own, query, floor in zip(asked["query_id"], asked["query"], asked["floor"]):
                     known = None if pd.isna(floor) else int(floor)
                     out += [(own, i, s) for s, i in search(tree, vectors, ids[here], np.asarray(query, np.int64), own, k, known)]
         return pd.DataFrame(out, columns=["query_id", "id", "score"]).astype("int64")
@@ -105,7 +105,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """
     vectors = pin(vectors.where("vector is not null and id is not null").select("id", "vector"))
     shards = max(1, -(-vectors.count() // SHARD))
-    asked = pin(queries.where("vector is not null and id is not null").select(F.col("id").alias("query_id"), "vector").dropDuplicates(["query_id"]))
+    asked = pin(queries.where("vector is not null and id is not null").select(F.col("id").alias("query_id"), F.col("vector").alias("query")).dropDuplicates(["query_id"]))
     blocks = max(1, -(-asked.count() // QUERIES))
     dealt = vectors.select("*", F.pmod(F.xxhash64("id", F.monotonically_increasing_id()), F.lit(shards)).alias("shard"))
     dealt = pin(dealt.select("*", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))) if blocks > 1 else pin(dealt.withColumn("block", F.lit(0)))
@@ -118,7 +118,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     found = first
     if shards > 1:
         floors = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("floor"))
-        others = asked.join(floors, "query_id", "left").select("*", F.explode(F.sequence(F.lit(1), F.lit(shards - 1))).cast("long").alias("shard"))
+        others = asked.join(floors, "query_id", "left").select("*", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(shards - 1).cast("long"))).alias("shard"))
         found = first.union(searched(dealt.where("shard > 0"), others))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
