@@ -20,35 +20,47 @@ PAYLOAD_FIELDS = ("device_type_id", "event_time", "temperature", "humidity")
 #: The one accepted event-time text form: naive wall clock with milliseconds.
 EVENT_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSS"
 
-_CORRUPT = "_corrupt_payload"
-
 # Accepted text forms of each field, after from_json has rendered the value as text.
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DECIMAL_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_INT_TEXT = r"^[+-]?[0-9]+\z"
+_DECIMAL_TEXT = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 _RAW_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS]
-    + [T.StructField(_CORRUPT, T.StringType())]
+    [
+        T.StructField("payload", T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])),
+        T.StructField("end", T.StringType()),
+    ]
 )
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     # NaN and Infinity are not JSON; a payload that uses them bare is broken.
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 
 def payload_struct(payload: Column | str) -> Column:
-    """The payload parsed once into an all-string struct, with a corrupt-record marker."""
+    """The payload parsed once: ``json`` holds its fields as strings, ``hash`` its hash.
+
+    The parser stops after the first complete value and ignores what follows.  So the payload is
+    parsed inside a larger object that ends with the payload's own hash: only if the payload is one
+    whole value does the hash come out again.
+    """
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(payload, _RAW_SCHEMA, _JSON_OPTIONS)
+    digest = F.hex(F.xxhash64(payload))
+    whole = F.concat(F.lit('{"payload":'), payload, F.lit(',"end":"'), digest, F.lit('"}'))
+    return F.struct(F.from_json(whole, _RAW_SCHEMA, _JSON_OPTIONS).alias("json"), digest.alias("hash"))
+
+
+def field_text(raw: Column, name: str) -> Column:
+    """A payload field as text; null where it is missing or a JSON null."""
+    return raw["json"]["payload"][name]
 
 
 def is_object(raw: Column) -> Column:
     """True when the parsed payload was a well-formed JSON object."""
-    return F.coalesce(raw.isNotNull() & raw[_CORRUPT].isNull(), F.lit(False))
+    return F.coalesce(raw["json"]["payload"].isNotNull() & (raw["json"]["end"] == raw["hash"]), F.lit(False))
 
 
 def typed_fields(raw: Column) -> dict[str, Column]:
@@ -60,8 +72,8 @@ def typed_fields(raw: Column) -> dict[str, Column]:
     A payload that is not a JSON object gives four nulls.
     """
     ok = is_object(raw)
-    id_text = raw["device_type_id"]
-    time_text = raw["event_time"]
+    id_text = field_text(raw, "device_type_id")
+    time_text = field_text(raw, "event_time")
     out = {
         "device_type_id": F.when(ok & id_text.rlike(_INT_TEXT), id_text.try_cast("int")),
         "event_time": F.when(
@@ -70,7 +82,7 @@ def typed_fields(raw: Column) -> dict[str, Column]:
         ),
     }
     for name in ("temperature", "humidity"):
-        text = raw[name]
+        text = field_text(raw, name)
         out[name] = F.when(ok & text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
     return out
 
@@ -86,7 +98,7 @@ def payload_violation(payload: Column | str, raw: Column) -> Column:
     typed = typed_fields(raw)
     checks = [(payload.isNotNull() & ~is_object(raw), "payload is not a JSON object")]
     for name in PAYLOAD_FIELDS:
-        checks.append((raw[name].isNotNull() & typed[name].isNull(), f"unconvertible {name}"))
+        checks.append((field_text(raw, name).isNotNull() & typed[name].isNull(), f"unconvertible {name}"))
     expr = F.lit(None).cast("string")
     for cond, reason in reversed(checks):
         expr = F.when(cond, F.lit(reason)).otherwise(expr)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.parse import parse_lines, parse_records
+from sensorflow.session import pin
 from sensorflow.sources.records import RECORD_KEY, distinct_records
 
 
@@ -91,6 +92,7 @@ def landing_file_inventory(lines: DataFrame) -> DataFrame:
         F.max("event_time").alias("max_event_time"),
         *hashes,
     )
+    files = pin(files)  # one row per file, used twice
     fingerprint = ["lines", *[f"_h{i}" for i in range(len(_FINGERPRINT_SALTS))]]
     first = files.groupBy(*fingerprint).agg(
         F.min(F.struct("file_mtime", "file_name")).alias("_first")

@@ -27,8 +27,10 @@ from sensorflow.sources.records import RECORD_KEY, distinct_records
 
 _DAY_MICROS = 86_400_000_000
 
-#: Largest window-end table the audit broadcasts; beyond it the join shuffles.
-BROADCAST_ROW_LIMIT = 5_000_000
+#: Largest window-end table, in bytes, that the audit broadcasts; beyond it the join shuffles.
+BROADCAST_BYTES = 256 << 20
+#: Bytes of one of its rows, all of fixed width.
+ROW_BYTES = 64
 
 def _position():
     """Arrival position of a record: broker time, then partition, then offset."""
@@ -61,6 +63,7 @@ def first_closers(timed: DataFrame, minutes: int, delay_seconds: int) -> DataFra
         .agg(F.min("_e.pos").alias("_first"))
         .withColumn("_day", F.floor(F.col("end_us") / F.lit(_DAY_MICROS)))
     )
+    ends = pin(ends)  # used twice; one row per window end
     later_in_day = Window.partitionBy("_day").orderBy(F.col("end_us").desc()).rowsBetween(Window.unboundedPreceding, 0)
     within = ends.withColumn("_within", F.min("_first").over(later_in_day))
     days = ends.groupBy("_day").agg(F.min("_first").alias("_day_first"))
@@ -84,7 +87,7 @@ def flag_late(records: DataFrame, lookup: DataFrame, minutes: int = 1, delay_sec
         keep=("kafka_ts", *RECORD_KEY, *keep),
     )
     first = pin(first_closers(timed, minutes, delay_seconds))
-    side = F.broadcast(first) if first.count() <= BROADCAST_ROW_LIMIT else first
+    side = F.broadcast(first) if first.count() * ROW_BYTES <= BROADCAST_BYTES else first
     flagged = known.join(side, known["window.end"] == side["end"], "left")
     late = F.coalesce(F.col("first") < _position(), F.lit(False))
     return flagged.select(*known.columns, late.alias("late"))

@@ -61,7 +61,8 @@ def parse_records_strict(records: DataFrame, keep: Sequence[str] = ("kafka_parti
         violation.isNotNull(),
         F.raise_error(F.concat(F.lit("strict parse failed: "), violation, F.lit(" in payload "), F.col("payload"))),
     )
-    checked = staged.select(*keep, *[typed[n].alias(n) for n in PAYLOAD_FIELDS], guard.alias("_guard"))
+    fields = F.struct(*[typed[n].alias(n) for n in PAYLOAD_FIELDS], guard.alias("_guard"))
+    checked = staged.select(*keep, F.inline(F.array(fields)))
     # The guard column is evaluated for every row, before any typed row leaves the stage.
     return checked.where(F.col("_guard").isNull()).select(*keep, *READING_COLUMNS)
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.formatting import half_up_1
+from sensorflow.session import pin
 
 SUMMARY_COLUMNS = ("device_type_id", "readings", "total_readings", "avg_temperature", "avg_humidity")
 
@@ -61,4 +62,5 @@ def summary_from_partials(partials: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def reading_summary(readings: DataFrame, types: DataFrame) -> DataFrame:
-    return summary_from_partials(summary_partials(readings), types)
+    # One row per id, used for the totals and for the counts: stored, so that the readings are scanned once.
+    return summary_from_partials(pin(summary_partials(readings)), types)

@@ -64,6 +64,7 @@ def bootstrap(spark: SparkSession, source, target) -> DataFrame:
     ``source`` and ``target`` are dimension stores (Parquet or JDBC); they may be the
     same store.  Returns ``id, type_name, position`` and logs the row count.
     """
+    source.ensure_table(spark)
     table = ops.upsert_types(source.read(spark), ops.seed_types(spark))
     target.write(table)
     back = target.read(spark)

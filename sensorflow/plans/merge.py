@@ -25,8 +25,7 @@ def merge_rows(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def merge_into(spark: SparkSession, folder: str, incoming: DataFrame) -> None:
     """Merge ``incoming`` aggregates into the table at ``folder`` (created if absent)."""
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    inc = incoming.select(*AGGREGATE_COLUMNS).withColumn("window_date", F.to_date("window_start"))
+    inc = pin(incoming.select(*AGGREGATE_COLUMNS).withColumn("window_date", F.to_date("window_start")))
     if path_exists(spark, folder):
         touched = inc.select("window_date").distinct()
         current = spark.read.parquet(folder).join(touched, "window_date", "left_semi")
@@ -35,7 +34,7 @@ def merge_into(spark: SparkSession, folder: str, incoming: DataFrame) -> None:
         merged = inc
     # Pinned: the rows are materialized before the dates they were read from are replaced.
     merged = pin(merged)
-    merged.repartition("window_date").write.mode("overwrite").partitionBy("window_date").parquet(folder)
+    merged.repartition("window_date", F.hour("window_start")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("window_date").parquet(folder)
 
 
 def read_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,8 +30,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all nodes share")
     if not root:
-        # Only a single-machine session gets here; a cluster sets spark.checkpoint.dir.
         root = tempfile.mkdtemp(prefix="run-")
         log.warning("spark.checkpoint.dir is unset; using %s for this session", root)
         spark.sparkContext.setCheckpointDir(root)

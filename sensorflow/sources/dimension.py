@@ -2,7 +2,7 @@
 
 The dimension is small and keyed by ``id``.  A job loads it once, validates the key,
 pins the rows in the checkpoint folder so the whole run sees one snapshot, and
-broadcasts it to the readings only after its row count is known to fit.
+broadcasts it to the readings only after its size is known to fit.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ DIMENSION_SCHEMA = T.StructType(
     [T.StructField("id", T.IntegerType()), T.StructField("type_name", T.StringType())]
 )
 
-#: Largest dimension the jobs broadcast; beyond it the lookup join shuffles instead.
-BROADCAST_ROW_LIMIT = 2_000_000
+#: Largest dimension, in bytes of ids and names, that the jobs broadcast; beyond it the lookup join shuffles instead.
+BROADCAST_BYTES = 64 << 20
 
 
 class InvalidDimension(ValueError):
@@ -29,15 +29,16 @@ class InvalidDimension(ValueError):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A validated, pinned copy of the dimension and its row count."""
+    """A validated, pinned copy of the dimension, its row count and its size."""
 
     table: DataFrame
     rows: int
+    size: int
 
     def lookup_side(self) -> DataFrame:
         """The dimension as the build side of a lookup join: broadcast when it fits."""
         table = self.table.select("id", "type_name")
-        return F.broadcast(table) if self.rows <= BROADCAST_ROW_LIMIT else table
+        return F.broadcast(table) if self.size <= BROADCAST_BYTES else table
 
 
 def dimension_stats(types: DataFrame) -> dict:
@@ -66,7 +67,9 @@ def validate_dimension(types: DataFrame) -> int:
 def load_snapshot(types: DataFrame) -> Snapshot:
     """Validate the dimension, then pin it so later source changes do not reach this run."""
     rows = validate_dimension(types)
-    return Snapshot(pin(types.select("id", "type_name")), rows)
+    table = pin(types.select("id", "type_name"))
+    size = table.agg(F.coalesce(F.sum(F.octet_length("type_name") + 24), F.lit(0))).first()[0]
+    return Snapshot(table, rows, int(size))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -78,19 +81,36 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass(frozen=True)
 class ParquetDimension:
-    """The dimension kept as a Parquet dataset at ``path``."""
+    """The dimension kept as a Parquet dataset at ``path``.
+
+    Each write adds a whole new version in a folder of its own; readers take the newest one that is
+    complete.  A write that is cut short thus leaves the version before it in force.  A folder without
+    versions is read as it is.
+    """
 
     path: str
 
+    def _versions(self, spark: SparkSession) -> list[int]:
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version-*/_SUCCESS")
+        found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+        return sorted(int(x.getPath().getParent().getName().removeprefix("version-")) for x in found or [])
+
+    def ensure_table(self, spark: SparkSession) -> None:
+        """Nothing to do: a folder that doesn't exist reads as an empty table."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored rows, or an empty table when none was written yet."""
+        versions = self._versions(spark)
+        if versions:
+            return spark.read.parquet(f"{self.path}/version-{versions[-1]}").select("id", "type_name")
         if not path_exists(spark, self.path):
             return spark.createDataFrame([], DIMENSION_SCHEMA)
-        return spark.read.parquet(self.path).select("id", "type_name")
+        return spark.read.schema(DIMENSION_SCHEMA).parquet(self.path)
 
     def write(self, table: DataFrame) -> None:
-        """Replace the stored rows; the new rows are pinned first, so ``table`` may read this path."""
-        pin(table.select("id", "type_name")).coalesce(1).write.mode("overwrite").parquet(self.path)
+        """Replace the stored rows; ``table`` may read this path."""
+        version = max(self._versions(table.sparkSession), default=0) + 1
+        table.select("id", "type_name").write.mode("overwrite").parquet(f"{self.path}/version-{version}")
 
 
 @dataclass(frozen=True)
@@ -107,7 +127,8 @@ class JdbcDimension:
     dialect: str = "postgresql"
 
     def _props(self) -> dict:
-        return dict(self.properties or {})
+        driver = {"driver": "org.postgresql.Driver"} if self.dialect == "postgresql" else {}
+        return driver | (self.properties or {})
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.jdbc(self.url, self.table, properties=self._props()).select("id", "type_name")
@@ -136,6 +157,8 @@ class JdbcDimension:
         for key, value in self._props().items():
             if key != "driver":
                 props.setProperty(key, str(value))
+        if "driver" in self._props():  # as Spark's own reader does, so that drivers from --packages are found
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self._props()["driver"])
         conn = jvm.java.sql.DriverManager.getConnection(self.url, props)
         try:
             conn.setAutoCommit(False)

@@ -23,18 +23,12 @@ def new_records(batch: DataFrame, table: BatchTable, batch_id: int) -> DataFrame
     """Rows of ``batch`` whose record key is not yet in ``table`` (earlier batches only)."""
     once = batch.dropDuplicates(list(RECORD_KEY))
     spark = batch.sparkSession
-    if not path_exists(spark, table.folder):
+    if batch_id == 0 or not path_exists(spark, table.folder):
         return once
     bounds = once.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
-    span = bounds.agg(F.min("_lo"), F.max("_hi")).first()
-    if span[0] is None:
-        return once
-    # Folder pruning on batch_id, row-group pruning on the offset span, then the exact ranges.
-    earlier = (
-        spark.read.parquet(table.folder)
-        .where((F.col("batch_id") < batch_id) & F.col("kafka_offset").between(span[0], span[1]))
-        .select(*RECORD_KEY)
-    )
+    # The schema is given, since a first write that was cut short leaves a folder without any file to infer it from.
+    stored = spark.read.schema("kafka_partition int, kafka_offset long, batch_id long").parquet(table.folder)
+    earlier = stored.where(F.col("batch_id") < batch_id)
     # Only the offset ranges this batch covers can hold its records again.
     seen = earlier.join(F.broadcast(bounds), "kafka_partition").where(
         F.col("kafka_offset").between(F.col("_lo"), F.col("_hi"))
@@ -70,5 +64,8 @@ class EnrichToTable:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_records(batch, keep=RECORD_KEY)
-        enriched = enrich(parsed, self.snap.lookup_side(), keep=RECORD_KEY)
-        self.table.write(new_records(enriched, self.table, batch_id), batch_id)
+        enriched = enrich(parsed, self.snap.lookup_side(), keep=RECORD_KEY).persist()
+        try:
+            self.table.write(new_records(enriched, self.table, batch_id), batch_id)
+        finally:
+            enriched.unpersist()

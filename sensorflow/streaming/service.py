@@ -20,7 +20,7 @@ from sensorflow.session import checkpoint_root, ensure_utc
 from sensorflow.sources.dimension import JdbcDimension, ParquetDimension, load_snapshot
 from sensorflow.sources.records import kafka_record_stream
 from sensorflow.sources.sinks import BatchTable, ConsoleSink, TopicSink
-from sensorflow.streaming.windows import Delivery, RunReport, closed_window_stream, run_until_caught_up
+from sensorflow.streaming.windows import Delivery, RunReport, closed_window_stream, run_stream, run_until_caught_up
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def bootstrap_or_fail(spark: SparkSession, store) -> int:
 
 
 def run_service(spark: SparkSession, store, raw: DataFrame, delivery: Delivery, checkpoint: str,
-                minutes: int = 1, delay_seconds: int = 2, until_caught_up: bool = True) -> RunReport | None:
+                minutes: int = 1, delay_seconds: int = 2, until_caught_up: bool = True) -> RunReport:
     """Bootstrap ``store``, log its size, then run the window job over ``raw`` against it."""
     ensure_utc(spark)
     rows = bootstrap_or_fail(spark, store)
@@ -47,14 +47,8 @@ def run_service(spark: SparkSession, store, raw: DataFrame, delivery: Delivery,
     stream = closed_window_stream(raw, snap, minutes, delay_seconds)
     if until_caught_up:
         return run_until_caught_up(stream, delivery, checkpoint)
-    (
-        stream.writeStream.outputMode("append")
-        .foreachBatch(delivery)
-        .option("checkpointLocation", checkpoint)
-        .start()
-        .awaitTermination()
-    )
-    return None
+    writer = stream.writeStream.outputMode("append").foreachBatch(delivery)
+    return run_stream(spark, writer.option("checkpointLocation", checkpoint))
 
 
 def main(argv: list[str] | None = None) -> int:

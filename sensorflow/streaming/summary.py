@@ -1,10 +1,9 @@
 """Running summary of the topic, refreshed every trigger.
 
-The stream keeps one row of partial sums per device-type id (complete mode, so its
-state is as small as the set of ids); each trigger folds the partials with the
-pinned dimension into the summary and replaces the summary table.  Repeated records
-are dropped by ``(partition, offset, kafka_ts)`` with a broker-time watermark, so the
-dedup state is bounded by ``dedup_horizon``.
+Each trigger keeps the records that no earlier trigger has counted, however late they arrive, adds
+its sums per device-type id to a small table, and folds the sums of all triggers with the pinned
+dimension into the summary.  Every table is written by batch, so a trigger that is run again after a
+crash replaces its first attempt.
 """
 
 from __future__ import annotations
@@ -16,26 +15,37 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.parse import parse_records
 from sensorflow.operators.summary import summary_from_partials, summary_partials
+from sensorflow.session import pin
 from sensorflow.sources.dimension import Snapshot
-from sensorflow.sources.records import RECORD_KEY, distinct_records
+from sensorflow.sources.records import RECORD_KEY
 from sensorflow.sources.sinks import BatchTable
+from sensorflow.streaming.ingest import new_records
 from sensorflow.streaming.windows import RunReport, run_until_caught_up
 
 
-def partials_stream(raw: DataFrame, dedup_horizon: str = "1 hour") -> DataFrame:
-    marked = raw.withWatermark("kafka_ts", dedup_horizon)
-    once = distinct_records(marked.select(*RECORD_KEY, "kafka_ts", "payload"), "kafka_ts")
-    readings = parse_records(once, keep=(), flag=True).where("is_object")
-    return summary_partials(readings)
-
-
 @dataclass
 class SummaryRefresh:
+    """Writes the summary to ``table``; counted records and sums are kept in folders beside it."""
+
     table: BatchTable
     snap: Snapshot
 
-    def __call__(self, partials: DataFrame, batch_id: int) -> None:
-        self.table.write(summary_from_partials(partials, self.snap.table), batch_id)
+    def __post_init__(self) -> None:
+        self.counted = BatchTable(f"{self.table.folder}-counted")
+        self.sums = BatchTable(f"{self.table.folder}-sums")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        readings = parse_records(batch, keep=RECORD_KEY, flag=True).where("is_object").persist()
+        new = new_records(readings, self.counted, batch_id).persist()
+        try:
+            self.sums.write(summary_partials(new), batch_id)
+            self.counted.write(new.select(*RECORD_KEY), batch_id)
+        finally:
+            new.unpersist()
+            readings.unpersist()
+        sums = self.sums.read(batch.sparkSession).where(F.col("batch_id") <= batch_id)
+        total = [F.sum(c).alias(c) for c in ("n", "sum_t", "n_t", "sum_h", "n_h")]
+        self.table.write(summary_from_partials(pin(sums.groupBy("device_type_id").agg(*total)), self.snap.table), batch_id)
 
 
 def latest_summary(table: BatchTable, spark) -> DataFrame:
@@ -46,4 +56,4 @@ def latest_summary(table: BatchTable, spark) -> DataFrame:
 
 
 def run_summary(raw: DataFrame, snap: Snapshot, table: BatchTable, checkpoint: str) -> RunReport:
-    return run_until_caught_up(partials_stream(raw), SummaryRefresh(table, snap), checkpoint, output_mode="complete")
+    return run_until_caught_up(raw.select(*RECORD_KEY, "payload"), SummaryRefresh(table, snap), checkpoint)

@@ -13,11 +13,13 @@ the console, so both sinks see the same windows from one shared state.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from collections import defaultdict
+from dataclasses import dataclass
+from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQueryListener
 
 from sensorflow.operators.enrich import enrich
 from sensorflow.operators.outputs import to_messages, to_report_lines
@@ -67,28 +69,60 @@ class Delivery:
 
 @dataclass
 class RunReport:
-    """What one run of a streaming job did."""
+    """What one run of a streaming job did.
+
+    ``dropped_late`` counts the rows that a stateful operator dropped behind the watermark: records
+    where repeats are removed by key, else partial aggregates of a task's records.
+    """
 
     batches: int = 0
     input_rows: int = 0
     dropped_late: int = 0
     watermark: str | None = None
-    progress: list = field(default_factory=list, repr=False)
 
 
-def report(query: StreamingQuery) -> RunReport:
-    """Sum the progress of a finished query, including rows dropped behind the watermark."""
-    out = RunReport()
-    for p in query.recentProgress:
-        out.batches += 1
-        out.input_rows += int(p.get("numInputRows", 0) or 0)
-        for op in p.get("stateOperators", []) or []:
-            out.dropped_late += int(op.get("numRowsDroppedByWatermark", 0) or 0)
-        wm = (p.get("eventTime") or {}).get("watermark")
-        if wm:
-            out.watermark = wm
-        out.progress.append(p)
-    return out
+class Progress(StreamingQueryListener):
+    """Adds up every update of one query as it arrives; a query itself keeps only the last hundred."""
+
+    def __init__(self) -> None:
+        self.runs: dict[str, RunReport] = defaultdict(RunReport)
+        self.ended: dict[str, Event] = defaultdict(Event)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        update, run = event.progress, self.runs[str(event.progress.runId)]
+        late = sum(int(x.numRowsDroppedByWatermark) for x in update.stateOperators)
+        run.batches += 1
+        run.input_rows += int(update.numInputRows)
+        run.dropped_late += late
+        run.watermark = update.eventTime.get("watermark") or run.watermark
+        if late:
+            log.warning("batch %d: %d rows dropped as late, %d so far", update.batchId, late, run.dropped_late)
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+
+def run_stream(spark: SparkSession, writer: DataStreamWriter) -> RunReport:
+    """Start the stream, wait until it ends and report on all of its batches."""
+    progress = Progress()
+    spark.streams.addListener(progress)
+    try:
+        query = writer.start()
+        query.awaitTermination()
+        # Updates reach the listener in order and the end comes last, if a little later than here.
+        progress.ended[str(query.runId)].wait(timeout=60)
+        run = progress.runs[str(query.runId)]
+    finally:
+        spark.streams.removeListener(progress)
+    log.info("stream run: %d batches, %d input rows, %d rows dropped as late, watermark %s",
+             run.batches, run.input_rows, run.dropped_late, run.watermark)
+    return run
 
 
 def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, output_mode: str = "append",
@@ -97,12 +131,7 @@ def run_until_caught_up(stream: DataFrame, sink, checkpoint: str, output_mode: s
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    run = report(query)
-    log.info("stream run: %d batches, %d input rows, %d rows dropped as late, watermark %s",
-             run.batches, run.input_rows, run.dropped_late, run.watermark)
-    return run
+    return run_stream(stream.sparkSession, writer.trigger(availableNow=True))
 
 
 def run_window_job(raw: DataFrame, snap: Snapshot, delivery: Delivery, checkpoint: str,

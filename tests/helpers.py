@@ -5,7 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from sensorflow.sources.dimension import Snapshot
+from sensorflow.sources.dimension import load_snapshot
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -41,7 +41,7 @@ def records(spark, payloads, start_offset=0, partition=0):
 
 def seed_snapshot(spark, rows=SEED):
     table = spark.createDataFrame(rows, "id int, type_name string")
-    return Snapshot(table, len(rows))
+    return load_snapshot(table)
 
 
 def norm(v):
