@@ -27,7 +27,7 @@ _TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\
 
 _RAW_SCHEMA = T.StructType(
     [
-        T.StructField("payload", T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS])),
+        T.StructField("payload", T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name in PAYLOAD_FIELDS]))),
         T.StructField("end", T.StringType()),
     ]
 )
@@ -44,23 +44,25 @@ def payload_struct(payload: Column | str) -> Column:
     """The payload parsed once: ``json`` holds its fields as strings, ``hash`` its hash.
 
     The parser stops after the first complete value and ignores what follows.  So the payload is
-    parsed inside a larger object that ends with the payload's own hash: only if the payload is one
-    whole value does the hash come out again.
+    parsed as the only entry of an array, inside an object that ends with the payload's own hash: only
+    if the payload is one whole value has the array one entry and does the hash come out again.
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
     digest = F.hex(F.xxhash64(payload))
-    whole = F.concat(F.lit('{"payload":'), payload, F.lit(',"end":"'), digest, F.lit('"}'))
+    whole = F.concat(F.lit('{"payload":['), payload, F.lit('],"end":"'), digest, F.lit('"}'))
     return F.struct(F.from_json(whole, _RAW_SCHEMA, _JSON_OPTIONS).alias("json"), digest.alias("hash"))
 
 
 def field_text(raw: Column, name: str) -> Column:
     """A payload field as text; null where it is missing or a JSON null."""
-    return raw["json"]["payload"][name]
+    return F.get(raw["json"]["payload"], 0)[name]
 
 
 def is_object(raw: Column) -> Column:
     """True when the parsed payload was a well-formed JSON object."""
-    return F.coalesce(raw["json"]["payload"].isNotNull() & (raw["json"]["end"] == raw["hash"]), F.lit(False))
+    entries = raw["json"]["payload"]
+    whole = (F.size(entries) == 1) & F.get(entries, 0).isNotNull() & (raw["json"]["end"] == raw["hash"])
+    return F.coalesce(whole, F.lit(False))
 
 
 def typed_fields(raw: Column) -> dict[str, Column]:

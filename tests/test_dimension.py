@@ -90,3 +90,36 @@ def test_shared_and_near_duplicate_names(spark):
         "датчик чердака": (sorted(["  Датчик\tчердака", "Датчик чердака"]), [32, 35]),
         "счётчик": (sorted([nfc, nfd]), [23, 25]),
     }
+
+
+def test_bootstrap_creates_the_table_before_reading_it(spark):
+    calls = []
+
+    class Store:
+        """Stands in for a database without tables."""
+
+        rows = None
+
+        def ensure_table(self, spark):
+            calls.append("create")
+            self.rows = self.rows or spark.createDataFrame([], "id int, type_name string")
+
+        def read(self, spark):
+            calls.append("read")
+            return self.rows
+
+        def write(self, table):
+            calls.append("write")
+            self.rows = table
+
+    store = Store()
+    assert bootstrap(spark, store, store).count() == 5
+    assert calls == ["create", "read", "write", "read"]
+
+
+def test_a_write_cut_short_leaves_the_version_before(spark, tmp_path):
+    store = ParquetDimension(str(tmp_path / "types"))
+    bootstrap(spark, store, store)
+    (tmp_path / "types" / "version-2" / "_temporary").mkdir(parents=True)
+    assert store.read(spark).count() == 5
+    assert bootstrap(spark, store, store).count() == 5

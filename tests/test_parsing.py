@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from helpers import records
+from helpers import records, seed_snapshot
+from sensorflow.operators.audits import quarantine
 from sensorflow.operators.parse import parse_lines, parse_records, parse_records_strict, first_violation
 
 VALID = '{"device_type_id": 1, "event_time": "2024-01-01T20:17:00.000", "temperature": 20.0, "humidity": 40.0}'
@@ -56,6 +57,27 @@ def test_object_flag(spark):
     assert flags == [True] * 16 + [False] * 7
 
 
+BROKEN = [VALID + tail for tail in (" x", VALID, "}", ",", "]", "," + VALID, ',"more":1', ',"end":"x"')] + [VALID.replace('"', "'")]
+
+
+def test_payloads_that_are_more_or_less_than_one_object(spark):
+    table = records(spark, BROKEN)
+    fields = ("device_type_id", "event_time", "temperature", "humidity", "is_object")
+    rows = parse_records(table, keep=(), flag=True).collect()
+    assert [tuple(r[c] for c in fields) for r in rows] == [(None, None, None, None, False)] * len(BROKEN)
+    reasons = quarantine(table, seed_snapshot(spark).table).collect()
+    assert {r["reason"] for r in reasons} == {"unparsed"} and len(reasons) == len(BROKEN)
+    for offset in range(len(BROKEN)):
+        with pytest.raises(Exception, match="not a JSON object"):
+            parse_records_strict(table.where(f"kafka_offset = {offset}")).collect()
+
+
+def test_numbers_end_with_their_text(spark):
+    payload = json.dumps({"device_type_id": "1\n", "event_time": "2024-01-01T20:17:00.000\n", "temperature": "20.0\n", "humidity": " 4"})
+    row = parse_records(records(spark, [payload]), keep=()).first()
+    assert [row[c] for c in ("device_type_id", "event_time", "temperature", "humidity")] == [None] * 4
+
+
 def test_landing_line_allows_trailing_carriage_return(spark):
     lines = spark.createDataFrame([("f", 1, VALID + "\r"), ("f", 2, ""), ("f", 3, VALID[:30])], "file_name string, line_no int, line string")
     got = {r["line_no"]: r["event_time"] for r in parse_lines(lines).collect()}

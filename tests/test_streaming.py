@@ -9,7 +9,7 @@ from helpers import SEED, records, rows_of, seed_snapshot, wire
 from sensorflow.session import run_folder
 from sensorflow.sources.records import record_file_stream
 from sensorflow.sources.sinks import BatchTable, ConsoleSink, TopicSink
-from sensorflow.streaming.ingest import ParseToTables
+from sensorflow.streaming.ingest import EnrichToTable, ParseToTables
 from sensorflow.streaming.summary import latest_summary, run_summary
 from sensorflow.streaming.windows import Delivery, run_until_caught_up, run_window_job
 
@@ -131,3 +131,39 @@ def test_stream_summary_counts_each_record_once(spark):
     assert sorted(out) == [1, 2, 3, 4, 5]
     assert (out[1]["readings"], out[2]["readings"]) == (1, 0)
     assert (out[1]["total_readings"], out[1]["avg_temperature"], out[1]["avg_humidity"]) == (3, 25.0, 45.0)
+
+
+def test_stream_summary_counts_records_that_arrive_hours_late(spark):
+    run = run_folder(spark, "late-summary")
+    topic, table, snap = Topic(spark, run), BatchTable(f"{run}/summary"), seed_snapshot(spark)
+    topic.append([(1, "20:17:10.000", 20, 40)] * 5)
+    run_summary(topic.stream(), snap, table, f"{run}/checkpoint")
+    early = records(spark, [wire(2, "17:00:00.000", 30, 50)] * 7, partition=1).withColumn("kafka_ts", F.expr("kafka_ts - interval 3 hours"))
+    again = records(spark, [wire(1, "20:17:10.000", 20, 40)], start_offset=2)
+    early.union(again).write.mode("append").parquet(topic.folder)
+    run_summary(topic.stream(), snap, table, f"{run}/checkpoint")
+    out = {r["device_type_id"]: r for r in latest_summary(table, spark).collect()}
+    assert (out[1]["readings"], out[2]["readings"], out[1]["total_readings"]) == (5, 7, 12)
+
+
+def test_ingest_starts_again_after_a_first_write_cut_short(spark, tmp_path):
+    topic, snap = Topic(spark, str(tmp_path)), seed_snapshot(spark)
+    topic.append([(1, "20:17:10.000", 20, 40)])
+    for name in ("parsed", "enriched", "quarantine"):
+        (tmp_path / name / "batch_id=0" / "_temporary" / "0").mkdir(parents=True)
+    table = lambda name: BatchTable(str(tmp_path / name))
+    for name, sink in (("parsed", ParseToTables(table("parsed"), table("quarantine"))), ("enriched", EnrichToTable(table("enriched"), snap))):
+        for batch_id in (1, 2):
+            sink(spark.read.parquet(topic.folder), batch_id)
+        assert [r["kafka_offset"] for r in table(name).read(spark).collect()] == [0]
+
+
+def test_report_covers_every_batch(spark, tmp_path):
+    topic = Topic(spark, str(tmp_path))
+    topic.append([(1, "20:17:10.000", 20, 40)])
+    first = next((tmp_path / "topic").glob("part-*.parquet"))
+    for i in range(104):
+        (tmp_path / "topic" / f"copy-{i}.parquet").write_bytes(first.read_bytes())
+    stream = spark.readStream.schema(spark.read.parquet(topic.folder).schema).option("maxFilesPerTrigger", 1).parquet(topic.folder)
+    run = run_until_caught_up(stream, lambda batch, batch_id: batch.count(), str(tmp_path / "checkpoint"))
+    assert run.batches >= 105 and run.input_rows == 105
