@@ -40,7 +40,7 @@ _JSON_OPTIONS = {
 }
 
 
-def payload_struct(payload: Column | str) -> Column:
+def payload_struct(payload: Column | str, schema: T.StructType | str = _RAW_SCHEMA) -> Column:
     """The payload parsed once: ``json`` holds its fields as strings, ``hash`` its hash.
 
     The parser stops after the first complete value and ignores what follows.  So the payload is
@@ -50,7 +50,12 @@ def payload_struct(payload: Column | str) -> Column:
     payload = F.col(payload) if isinstance(payload, str) else payload
     digest = F.hex(F.xxhash64(payload))
     whole = F.concat(F.lit('{"payload":['), payload, F.lit('],"end":"'), digest, F.lit('"}'))
-    return F.struct(F.from_json(whole, _RAW_SCHEMA, _JSON_OPTIONS).alias("json"), digest.alias("hash"))
+    return F.struct(F.from_json(whole, schema, _JSON_OPTIONS).alias("json"), digest.alias("hash"))
+
+
+def payload_entries(payload: Column | str) -> Column:
+    """The payload parsed like :func:`payload_struct`, as a map from every field name to its value as a variant."""
+    return payload_struct(payload, "payload array<map<string, variant>>, end string")
 
 
 def field_text(raw: Column, name: str) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.functions.parsing import is_object, payload_entries
 from sensorflow.operators.parse import parse_lines, parse_records
 from sensorflow.session import pin
 from sensorflow.sources.records import RECORD_KEY, distinct_records
@@ -14,12 +15,15 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Payloads held by more than one stored row.
 
     ``records``: distinct (partition, offset) pairs holding the payload; ``stored_rows``:
-    stored rows holding it.  The first aggregate is keyed by payload and record, so a
-    payload repeated across a third of the table still spreads over many tasks; the
-    second is combined on the map side before its shuffle.
+    stored rows holding it.  Payloads are first counted by their hashes, so that only those whose
+    hash repeats are shuffled and compared as text.  The next aggregate is keyed by payload and
+    record, so a payload repeated across a third of the table still spreads over many tasks; the last
+    is combined on the map side before its shuffle.
     """
+    held = records.where(F.col("payload").isNotNull()).withColumn("_hash", F.xxhash64("payload"))
+    repeated = held.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
     per_record = (
-        records.where(F.col("payload").isNotNull())
+        held.join(repeated, "_hash", "left_semi")
         .groupBy("payload", *RECORD_KEY)
         .agg(F.count(F.lit(1)).alias("copies"))
     )
@@ -30,6 +34,25 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     return per_payload.where(F.col("stored_rows") > 1)
 
 
+def payload_fields(records: DataFrame) -> DataFrame:
+    """Field names and JSON types of all payloads that are objects, each record once.
+
+    A record is reduced to its distinct names and types before repeats are removed.
+    """
+    parsed = records.select("kafka_ts", *RECORD_KEY, payload_entries("payload").alias("_raw")).where(is_object(F.col("_raw")))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = (
+        F.when(F.col("value").isNull() | (kind == "VOID"), "null")
+        .when(kind.isin("OBJECT", "ARRAY", "STRING", "BOOLEAN"), F.lower(kind))
+        .otherwise("number")
+    )
+    fields = parsed.select("kafka_ts", *RECORD_KEY, F.explode(F.get(F.col("_raw.json.payload"), 0)).alias("field", "value"))
+    once = fields.select("kafka_ts", *RECORD_KEY, "field", json_type.alias("json_type")).distinct()
+    return once.groupBy("field", "json_type").agg(
+        F.count(F.lit(1)).cast("bigint").alias("messages"), F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen")
+    )
+
+
 def _known(parsed: DataFrame, lookup: DataFrame) -> DataFrame:
     ids = lookup.select(F.col("id").alias("_known_id"), F.lit(True).alias("_known"))
     return parsed.join(ids, parsed["device_type_id"] == ids["_known_id"], "left").drop("_known_id")

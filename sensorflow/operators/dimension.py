@@ -122,3 +122,21 @@ def near_duplicate_names(types: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("id")).alias("ids"),
     )
     return grouped.where(F.size("names") >= 2)
+
+
+def name_history(current: DataFrame, updates: DataFrame) -> DataFrame:
+    """Which name each id had from when until when: ``id, type_name, since, until`` (null: open).
+
+    ``current`` holds from the beginning; an accepted change batch comes into force at the latest
+    ``submitted_at`` of its rows.  Of the batches in force, the one with the highest ``batch_id`` names an id.
+    """
+    accepted = batch_verdicts(updates).where(F.col("reason").isNull()).select("batch_id")
+    times = updates.groupBy("batch_id").agg(F.max("submitted_at").alias("since")).join(accepted, "batch_id", "left_semi")
+    named = updates.select("id", "batch_id", "type_name").join(times, "batch_id")
+    always = current.select("id", F.lit(None).cast("long").alias("batch_id"), "type_name", F.lit(None).cast("timestamp").alias("since"))
+    changes = named.select(*always.columns).unionByName(always)
+    line = Window.partitionBy("id").orderBy(F.col("since").asc_nulls_first())
+    # Batches submitted at the same time come into force together: the range takes in all of them.
+    in_force = F.max(F.struct("batch_id", "type_name")).over(line.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    steps = changes.select("id", "since", in_force["type_name"].alias("type_name")).distinct()
+    return steps.withColumn("until", F.lead("since").over(line))

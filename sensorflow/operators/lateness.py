@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from sensorflow.functions.formatting import half_up_1
 from sensorflow.operators.enrich import enrich
 from sensorflow.operators.parse import parse_records
 from sensorflow.operators.windows import check_window
@@ -118,3 +119,76 @@ def late_records(records: DataFrame, lookup: DataFrame, minutes: int = 1, delay_
         "device_type",
     )
     return distinct_records(late)
+
+
+def window_corrections(records: DataFrame, lookup: DataFrame, minutes: int = 1, delay_seconds: int = 2) -> DataFrame:
+    """Windows with late records: values over the on-time records, as published, and over all."""
+    flagged = flag_late(records, lookup, minutes, delay_seconds)
+    once = distinct_records(flagged.select(*RECORD_KEY, "window", "device_type", "temperature", "humidity", "late"))
+    on_time = lambda measure: F.when(~F.col("late"), F.col(measure))
+    both = once.groupBy("window", "device_type").agg(
+        half_up_1(F.avg(on_time("temperature"))).alias("published_avg_temperature"),
+        half_up_1(F.percentile(on_time("humidity"), 0.5)).alias("published_median_humidity"),
+        F.count_if(~F.col("late")).alias("published_events_count"),
+        half_up_1(F.avg("temperature")).alias("avg_temperature"),
+        half_up_1(F.percentile("humidity", 0.5)).alias("median_humidity"),
+        F.count(F.lit(1)).alias("events_count"),
+    )
+    missed = both.where("events_count > published_events_count")
+    return missed.select(F.col("window.start").alias("window_start"), *missed.columns[1:])
+
+
+def latest_before(timed: DataFrame, asked: DataFrame) -> DataFrame:
+    """``asked`` (with ``pos``) and ``latest``: the greatest event time, in whole seconds, of earlier records.
+
+    Each second of event time is reduced to the first position that has it.  These rows and the asked
+    positions are ordered hour by hour of arrival; what came before an hour is carried into it.
+    """
+    seconds = timed.groupBy(F.floor(F.unix_micros("event_time") / 1_000_000).alias("second")).agg(F.min(_position()).alias("pos"))
+    # At equal positions the question comes first: a record doesn't count for itself.
+    rows = seconds.select("pos", "second", F.lit(None).cast(asked.select(F.struct("*").alias("a")).schema["a"].dataType).alias("asked"))
+    rows = rows.unionByName(asked.select("pos", F.lit(None).cast("long").alias("second"), F.struct("*").alias("asked")))
+    rows = pin(rows.withColumn("hour", F.date_trunc("hour", "pos.kafka_ts")))
+    before = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = rows.groupBy("hour").agg(F.max("second").alias("top")).select("hour", F.max("top").over(before).alias("carried"))
+    within = Window.partitionBy("hour").orderBy("pos", F.col("second").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    found = rows.withColumn("within", F.max("second").over(within)).where("asked is not null").join(carried, "hour")
+    return found.select("asked.*", F.greatest("within", "carried").alias("latest"))
+
+
+def delays_needed(records: DataFrame, lookup: DataFrame, minutes: int = 60, delay_seconds: int = 2) -> DataFrame:
+    """The late-arrival audit with ``delay_needed``: the least delay, in seconds, that leaves no record late.
+
+    The watermark never falls, so the last record of a window and type decides.
+    """
+    flagged = flag_late(records, lookup, minutes, delay_seconds)
+    once = distinct_records(flagged.select("kafka_ts", *RECORD_KEY, "window", "device_type", "late"))
+    rows = once.groupBy("window", "device_type").agg(
+        F.count_if("late").alias("late_records"), F.count_if(~F.col("late")).alias("on_time_records"), F.max(_position()).alias("pos")
+    )
+    timed = parse_records(records, keep=("kafka_ts", *RECORD_KEY)).where(F.col("event_time").isNotNull())
+    found = latest_before(timed, rows.where("late_records > 0"))
+    return found.select(
+        F.col("window.start").alias("window_start"), "device_type", "late_records", "on_time_records",
+        (F.col("latest") - F.unix_seconds("window.end") + 1).alias("delay_needed"),
+    )
+
+
+def drops_by_batch(records: DataFrame, lookup: DataFrame, hours: int = 1, delay_seconds: int = 2) -> DataFrame:
+    """Per batch of ``hours`` of arrival: its records, those dropped, and those late record by record.
+
+    A batch drops what lies behind the watermark that the batches before its predecessor have set.
+    """
+    batch = F.window("kafka_ts", f"{hours} hours")["start"].alias("batch_start")
+    once = distinct_records(parse_records(records, keep=("kafka_ts", *RECORD_KEY)).select(*RECORD_KEY, batch, "event_time"))
+    batches = pin(once.groupBy("batch_start").agg(F.count(F.lit(1)).alias("records"), F.max("event_time").alias("latest")))
+    # One row per batch, so a single ordered pass over them is small.
+    earlier = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -2)
+    mark = F.max("latest").over(earlier) - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
+    batches = batches.select("batch_start", "records", mark.alias("watermark"))
+    flagged = flag_late(records, lookup, 1, delay_seconds).select(*RECORD_KEY, batch, F.col("window.end").alias("end"), "late")
+    counts = distinct_records(flagged).join(F.broadcast(batches), "batch_start").groupBy("batch_start").agg(
+        F.count_if(F.col("end") <= F.col("watermark")).alias("dropped_records"), F.count_if("late").alias("late_records")
+    )
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return batches.join(counts, "batch_start", "left").select("batch_start", "records", zero("dropped_records"), zero("late_records"))

@@ -5,12 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators import dimension as ops
+from sensorflow.operators.parse import parse_records
+from sensorflow.operators.windows import window_aggregates
 from sensorflow.plans import inputs
 from sensorflow.plans.backfill import backfill_from_records
-from sensorflow.session import run_folder
+from sensorflow.session import pin, run_folder
 from sensorflow.sources.dimension import ParquetDimension, load_snapshot
+from sensorflow.sources.records import RECORD_KEY, distinct_records
 from sensorflow.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -82,3 +86,16 @@ def upsert_then_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the change batches, then recompute the 1-minute backfill with the new names."""
     updated = dimension_upsert(spark, tables)
     return backfill_from_records(inputs.records(spark, tables), load_snapshot(updated), 1)
+
+
+def backfill_names_in_force(spark: SparkSession, tables: str) -> DataFrame:
+    """The 1-minute backfill with each reading under the name that its type had when the reading arrived."""
+    history = pin(ops.name_history(inputs.snapshot(spark, tables).table, read_table(spark, tables, "device_type_updates")))
+    parsed = parse_records(inputs.records(spark, tables), keep=("kafka_ts", *RECORD_KEY)).where("event_time is not null")
+    then = (
+        (F.col("device_type_id") == F.col("id"))
+        & (F.col("since").isNull() | (F.col("since") <= F.col("kafka_ts")))
+        & (F.col("until").isNull() | (F.col("kafka_ts") < F.col("until")))
+    )
+    named = distinct_records(parsed).join(history, then).withColumnRenamed("type_name", "device_type")
+    return window_aggregates(named.select("event_time", "temperature", "humidity", "device_type"), 1)
