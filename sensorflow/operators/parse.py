@@ -46,15 +46,18 @@ def parse_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "line_no")
     return parse_column(lines, "line", keep, flag)
 
 
+def _parsed_once(records: DataFrame, *keep: str) -> DataFrame:
+    """``keep``, ``payload`` and its parse, behind an ``inline`` that later expressions can't copy it through."""
+    return records.select(*keep, "payload", F.inline(F.array(payload_struct("payload"))))
+
+
 def parse_records_strict(records: DataFrame, keep: Sequence[str] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Strict parse: evaluating any unacceptable payload fails the job.
 
     Tombstones (null payloads) are skipped; missing fields and JSON nulls stay null.
     """
-    staged = records.where(F.col("payload").isNotNull()).select(
-        *keep, "payload", payload_struct("payload").alias("_raw")
-    )
-    raw = F.col("_raw")
+    staged = _parsed_once(records.where(F.col("payload").isNotNull()), *keep)
+    raw = F.struct("json", "hash")
     typed = typed_fields(raw)
     violation = payload_violation("payload", raw)
     guard = F.when(
@@ -69,7 +72,7 @@ def parse_records_strict(records: DataFrame, keep: Sequence[str] = ("kafka_parti
 
 def first_violation(records: DataFrame) -> str | None:
     """The first strict-mode violation among the records, or None; one scan, nothing written."""
-    staged = records.select("payload", payload_struct("payload").alias("_raw"))
-    found = staged.select(payload_violation("payload", F.col("_raw")).alias("v")).where("v is not null")
+    violation = payload_violation("payload", F.struct("json", "hash"))
+    found = _parsed_once(records).select(violation.alias("v")).where("v is not null")
     row = found.first()
     return None if row is None else row["v"]
