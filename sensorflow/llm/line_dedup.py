@@ -2,52 +2,99 @@
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A line of so many words is a passage of its own.
+#: A line of so many words is a passage of its own, and so are neighbouring lines that have them together.
 LONG_LINE = 20
 #: One in so many places between short lines is a boundary.
 SPACING = 4
 
 
+def _chunk_ends(lines: list[str], words: list[int]) -> list[int]:
+    """Where chunks end: a rolling hash over two neighbouring lines decides, and long lines stand alone."""
+    long = [len(x) > 2 * LONG_LINE and n >= LONG_LINE for x, n in zip(lines, words)]
+    hashes, ends = [xxhash.xxh64_intdigest(x) for x in lines], []
+    for i in range(1, len(lines)):
+        rolling = (hashes[i - 1] * 31 + hashes[i]) & 0xFFFFFFFFFFFFFFFF
+        if long[i - 1] or long[i] or (rolling >> 32) % SPACING == 0:
+            ends.append(i)
+    return [*ends, len(lines)]
+
+
 def chunks(text: str | None) -> list[str]:
     """Cut a text into chunks of whole lines whose boundaries depend on nearby lines alone.
 
-    A rolling hash over the hashes of two neighbouring lines decides whether a chunk ends between
-    them, so a passage is cut alike wherever it stands, whatever stands before it.  Long lines are
-    chunks by themselves.  Joining the chunks by newlines gives the text again.
+    A passage is cut alike wherever it stands, whatever stands before it.  Joining the chunks by
+    newlines gives the text again.
     """
     lines = (text or "").split("\n")
-    long = [len(x) > 2 * LONG_LINE and len(x.split()) >= LONG_LINE for x in lines]
-    hashes = [xxhash.xxh64_intdigest(x) for x in lines]
-    out, start = [], 0
-    for i in range(1, len(lines)):
-        rolling = (hashes[i - 1] * 31 + hashes[i]) & 0xFFFFFFFFFFFFFFFF
-        if long[i - 1] or long[i] or (rolling >> 32) % SPACING == 0:
-            out.append("\n".join(lines[start:i]))
-            start = i
-    return [*out, "\n".join(lines[start:])]
+    ends = _chunk_ends(lines, [len(x.split()) for x in lines])
+    return ["\n".join(lines[a:b]) for a, b in zip([0, *ends], ends)]
 
 
-def _counts(chunk: str) -> bool:
+def _counts(lines: list[str], words: list[int]) -> bool:
     """Whether a chunk may be removed: it has several lines with words, or one long line."""
-    return len(chunk) > 2 * LONG_LINE and len(chunk.split()) >= LONG_LINE or sum(map(bool, map(str.strip, chunk.split("\n")))) > 1
+    return sum(map(bool, words)) > 1 or sum(words) >= LONG_LINE and sum(map(len, lines)) + len(lines) - 1 > 2 * LONG_LINE
+
 
+def _runs(words: list[int]) -> set[tuple[int, int]]:
+    """From each line with words the fewest lines onwards, and backwards, that have ``LONG_LINE`` words.
 
-def _hash(chunk: str) -> int:
-    x = xxhash.xxh64_intdigest(chunk, 1)
-    return x - (1 << 64) if x >> 63 else x
+    Every passage of whole lines with as many words is the union of the runs inside it.
+    """
+    runs, end, total = set(), 0, 0
+    for start, own in enumerate(words):
+        while end < len(words) and total < LONG_LINE:
+            total += words[end]
+            end += 1
+        if total < LONG_LINE:
+            break
+        if own:
+            runs.add((start, end))
+        total -= own
+    start = total = 0
+    for end, own in enumerate(words, 1):
+        total += own
+        while total - words[start] >= LONG_LINE:
+            total -= words[start]
+            start += 1
+        if own and total >= LONG_LINE:
+            runs.add((start, end))
+    return runs
+
+
+def _passages(lines: list[str]) -> list[tuple[int, int, int, str]]:
+    """Start, end, hash and content of all chunks and runs that may be removed, by start.
+
+    The content of a chunk is its text.  Runs overlap, so theirs is a cryptographic digest.
+    """
+    words = [len(x.split()) for x in lines]
+    ends = _chunk_ends(lines, words)
+    found, alone = [], set()
+    for a, b in zip([0, *ends], ends):
+        if _counts(lines[a:b], words[a:b]):
+            chunk = "\n".join(lines[a:b])
+            x = xxhash.xxh64_intdigest(chunk, 1)
+            found.append((a, b, x - (1 << 64) if x >> 63 else x, chunk))
+            if b == a + 1:
+                alone.add((a, b))
+    for a, b in _runs(words) - alone:
+        x = blake2b("\n".join(lines[a:b]).encode(), digest_size=24).digest()
+        found.append((a, b, int.from_bytes(x[:8], "big", signed=True), x[8:].hex()))
+    return sorted(found)
 
 
 def _removable(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"hash": h, "chunk": c} for h, c in {_hash(c): c for c in chunks(x) if _counts(c)}.items()] for x in texts])
+    return pd.Series([[{"hash": h, "chunk": c} for h, c in {h: c for _, _, h, c in _passages((x or "").split("\n"))}.items()] for x in texts])
 
 
 def _hashes(texts: pd.Series) -> pd.Series:
-    return pd.Series([list({_hash(c) for c in chunks(x) if _counts(c)}) for x in texts])
+    return pd.Series([list({h for _, _, h, _ in _passages((x or "").split("\n"))}) for x in texts])
 
 
 def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -56,25 +103,28 @@ def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
         if text is None:
             out.append((None, 0))
             continue
-        seen, kept, all_ = set(() if drop is None else drop), [], chunks(text)
-        for chunk in all_:
-            h = _hash(chunk) if _counts(chunk) else None
-            if h is None or h not in seen:
-                kept.append(chunk)
-            if h is not None:
-                seen.add(h)
-        out.append(("\n".join(kept), len(all_) - len(kept)))
+        lines, drop = text.split("\n"), set(() if drop is None else drop)
+        kept, first = [True] * len(lines), {}
+        for start, end, h, content in _passages(lines):
+            # A run that overlaps its own first copy would take lines of that copy.
+            if h in drop or start >= first.setdefault((h, content), end):
+                kept[start:end] = [False] * (end - start)
+        out.append(("\n".join(x for x, k in zip(lines, kept) if k), len(lines) - sum(kept)))
     return pd.DataFrame(out, columns=["text", "removed"])
 
 
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
-    """Remove chunks of lines that stand in an earlier document, or earlier in the same one.
+    """Remove passages of lines that stand in an earlier document, or earlier in the same one.
+
+    Every repeated passage of whole lines is removed if it has ``LONG_LINE`` words, however short its
+    lines are; of shorter ones, those that are chunks of several lines.  What is repeated only inside
+    lines stays: a line is removed whole or not at all.
 
     Returns ``row``, a struct of all columns of ``docs`` (``doc_id``, ``text`` and any others), with
-    ``text`` (what is left) and ``removed`` (chunks removed).  The document with the smallest
-    ``doc_id`` keeps a chunk; rows that share an id are one document.  Chunks are compared byte for
-    byte: a hash that stands for different chunks removes none across documents.  Every row is kept,
-    even if nothing of its text is.  Null texts stay null.  Rows without an id lose what documents
+    ``text`` (what is left) and ``removed`` (lines removed).  The document with the smallest
+    ``doc_id`` keeps a passage; rows that share an id are one document.  Chunks are compared byte for
+    byte, and overlapping runs of lines by digest: a hash that stands for different ones removes none
+    across documents.  Every row is kept, even if nothing of its text is.  Null texts stay null.  Rows without an id lose what documents
     with an id have.
     """
     removable = F.pandas_udf(_removable, "array<struct<hash: long, chunk: string>>")

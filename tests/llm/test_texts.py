@@ -136,6 +136,24 @@ def test_repeated_passages_stay_in_the_first_document(spark, no_docs):
     assert line_dedup.without_repeated_passages(no_docs).count() == 0
 
 
+def test_passages_of_short_lines_are_removed_whole(spark):
+    rows = []
+    for i in range(40):
+        notice = [" ".join(f"n{i}x{k}x{j}" for j in range(10)) for k in range(6)]
+        rows.append((i, "\n".join([f"head {i}", *notice, f"tail {i}"])))
+        rows.append((i + 100, "\n".join([f"other {i}", *notice, f"end {i}"])))
+    left = line_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    for r in left.collect():
+        i = r["row"]["doc_id"] - 100
+        assert (r["text"], r["removed"]) == ((f"other {i}\nend {i}", 6) if i >= 0 else (r["row"]["text"], 0))
+
+
+def test_repeated_lines_leave_one_whole_passage(spark):
+    line = " ".join(f"again{i}" for i in range(10))
+    left = line_dedup.without_repeated_passages(spark.createDataFrame([(1, "\n".join(["a", *[line] * 5, "b"]))], "doc_id long, text string"))
+    assert line in left.first()["text"].split("\n")
+
+
 def plain_fingerprint(text):
     words = WORD.findall(lower(text))
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
