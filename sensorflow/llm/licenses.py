@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
@@ -38,14 +38,39 @@ TELLING = 8
 SHIFT = 3
 
 
+def _spans(parts: Column, least_share: float, pairs: Column, longest: Column, length: Column) -> Column:
+    """Places (start, last, votes) in a chain of neighbouring diagonals that is too long for one.
+
+    From the first vote of each diagonal on, the diagonals that end within ``longest`` words are added
+    up.  Of places that overlap, the one with more votes stays.
+    """
+
+    def place(x: Column, i: Column) -> Column:
+        near = F.slice(parts, F.greatest(i + 1 - length, F.lit(1)), 4 * length)
+        inside = F.filter(near, lambda y: (y["first"] >= x["first"]) & (y["last"] - x["first"] + 2 <= longest))
+        votes = F.aggregate(inside, F.lit(0).cast("long"), lambda n, y: n + y["votes"])
+        return F.struct(x["first"].alias("start"), F.array_max(F.transform(inside, lambda y: y["last"])).alias("last"), votes.alias("votes"))
+
+    def add(kept: Column, x: Column) -> Column:
+        before = F.get(kept, F.size(kept) - 1)
+        return (
+            F.when((F.size(kept) == 0) | (x["start"] > before["last"]), F.concat(kept, F.array(x)))
+            .when(x["votes"] > before["votes"], F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(x)))
+            .otherwise(kept)
+        )
+
+    places = F.array_sort(F.filter(F.transform(parts, place), lambda x: x["votes"] / pairs >= least_share))
+    return F.aggregate(places, F.array().cast("array<struct<start: int, last: int, votes: bigint>>"), add)
+
+
 def license_places(docs: DataFrame, notices: dict[str, str] = NOTICES, least_share: float = 0.7) -> DataFrame:
     """Each document with the license names and notices in it, by diagonal voting.
 
     All pairs of consecutive words of all texts are joined by hash to their positions in the names
     and notices, and compared word by word.  A match votes for its diagonal: its place in the text
     less that in the notice.  A name stands where all its pairs vote for one diagonal.  Votes of
-    neighbouring diagonals are added up; a notice is found if they come to ``least_share`` of its
-    pairs within a span of at most one and a half times its length.
+    neighbouring diagonals are added up; a notice is found wherever they come to ``least_share`` of its
+    pairs within a span of at most one and a half times its length, also if notices follow each other.
 
     Returns ``doc_id``, ``n_words``, ``places`` (start, label of every name, by start) and ``notices``
     (start, label, share of votes).  Null texts count as empty.  Every row is kept; rows that are
@@ -74,10 +99,18 @@ def license_places(docs: DataFrame, notices: dict[str, str] = NOTICES, least_sha
     apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(line) > SHIFT, F.lit(True)).cast("int")
     merged = (
         diagonals.where("not name").withColumn("apart", apart).withColumn("place", F.sum("apart").over(line))
-        .groupBy(*template, "place").agg(F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last"))
-        .withColumn("share", F.least(F.col("votes") / F.col("pairs"), F.lit(1.0)))
-        .where((F.col("share") >= least_share) & (F.col("last") - F.col("start") + 2 <= 1.5 * F.col("length")))
-        .select("doc_id", "text_hash", "start", "label", "share")
+        .groupBy(*template, "place").agg(
+            F.sum("votes").alias("votes"), F.min("first").alias("start"), F.max("last").alias("last"),
+            F.array_sort(F.collect_list(F.struct("diagonal", "first", "last", "votes"))).alias("parts"),
+        )
+        .where(F.col("votes") / F.col("pairs") >= least_share)
+    )
+    longest = 1.5 * F.col("length")
+    whole = F.array(F.struct("start", "last", "votes"))
+    split = _spans(F.col("parts"), least_share, F.col("pairs"), longest, F.col("length"))
+    merged = (
+        merged.select("doc_id", "text_hash", "label", "pairs", F.explode(F.when(F.col("last") - F.col("start") + 2 <= longest, whole).otherwise(split)).alias("span"))
+        .select("doc_id", "text_hash", F.col("span.start"), "label", F.least(F.col("span.votes") / F.col("pairs"), F.lit(1.0)).alias("share"))
     )
     found = names.union(merged).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(
         F.array_sort(F.collect_list(F.when(F.col("share").isNull(), F.struct("start", "label")))).alias("places"),

@@ -84,6 +84,18 @@ def test_changed_license_notice_is_found(spark):
     assert [n["label"] for n in found[1]] == ["mit"] and not found[2]
 
 
+def test_notices_that_follow_each_other_are_found(spark):
+    notice = "this source code form is subject to the terms of the mozilla public license"
+    texts = ["All rights reserved. All rights reserved.", "Some rights reserved. All rights reserved.", "All rights reserved. " * 5, f"{notice} {notice}", "Some rights reserved. " * 3]
+    found = licenses.license_places(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    places = {r["doc_id"]: [(n["start"], n["label"], n["share"]) for n in r["notices"] or []] for r in found}
+    label = "all-rights-reserved"
+    assert places == {
+        0: [(0, label, 1.0), (3, label, 1.0)], 1: [(3, label, 1.0)], 2: [(3 * i, label, 1.0) for i in range(5)],
+        3: [(0, "mpl", 1.0), (14, "mpl", 1.0)], 4: [],
+    }
+
+
 def test_personal_data_patterns(spark, docs, no_docs):
     # Made-up addresses and numbers, some of them deliberately broken.
     texts = [
