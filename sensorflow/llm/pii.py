@@ -241,13 +241,15 @@ def find(texts: list[str]) -> list[tuple[list, list]]:
         spans: list[list] = []
         for word, label in labelled:
             start, end = places[word]
+            if any(a < end and start < b for _, a, b in out[t][0]):
+                continue  # the patterns have this word; those beside it may be data of their own
             if spans and spans[-1][3] == word - 1 and spans[-1][0] == LABELS[label]:
                 spans[-1][2:] = end, word
             else:
                 spans.append([LABELS[label], start, end, word])
         for kind, start, end, _ in spans:
             inner = re.search(r"[\w+(](.*[\w)])?", texts[t][start:end], re.S)
-            if inner and not any(a < start + inner.end() and start + inner.start() < b for _, a, b in out[t][0]):
+            if inner:
                 out[t][1].append((kind, start + inner.start(), start + inner.end()))
     return out
 

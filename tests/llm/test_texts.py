@@ -133,6 +133,13 @@ def test_secrets_are_found_by_the_field_alone():
     assert [(kind, text[start:end]) for kind, start, end in added] == [("secret", "9b1c5e7a0f3d48826ab4")]
 
 
+def test_field_keeps_what_stands_beside_a_pattern():
+    text = "write to anna@example.org kim(at)example.org soon"  # made-up addresses
+    (base, added), = pii.find([text])
+    told = lambda spans: [(kind, text[start:end]) for kind, start, end in spans]
+    assert (told(base), told(added)) == ([("email", "anna@example.org")], [("email", "kim(at)example.org")])
+
+
 def test_chunks_join_to_the_text_and_resist_shifts(texts):
     assert all("\n".join(line_dedup.chunks(x)) == (x or "") for x in texts)
     lines = [f"line {i}" for i in range(200)]
