@@ -25,12 +25,13 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that repeat an id, one stays.  Rows without an id stay only if their group has none, as
-    one row.
+    Of different texts with that id, or in a group without ids, the one with the smallest hash stays.
     """
     groups = simhash.near_duplicates(docs, shingle=3, radius=2)
-    first = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("kept")), "left_semi").dropDuplicates(["doc_id"])
+    first = groups.where("doc_id <=> component_id").groupBy("root", "component_id").agg(F.min("text_hash").alias("kept_hash"))
+    first = first.select(F.col("component_id").alias("kept"), "kept_hash")
+    here = F.col("doc_id").eqNullSafe(F.col("kept")) & (F.xxhash64("text") == F.col("kept_hash"))
+    return docs.join(first, here).dropDuplicates(["kept", "kept_hash"]).select(docs.columns)
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

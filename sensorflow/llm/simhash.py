@@ -137,19 +137,20 @@ def fingerprint_links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:
-    """``doc_id``, ``print`` and ``component_id`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, ``text_hash``, ``print``, ``root`` and ``component_id`` for every row of ``docs``.
 
     Two documents are linked if their fingerprints differ in ``radius`` bits or fewer;
     ``component_id`` is the smallest ``doc_id`` reachable over links.  Empty and null texts have the
     fingerprint zero and are linked like others.  Repeated rows are kept.  A row without an id is
-    linked too; only a component without any id has a null ``component_id``.
+    linked too; only a component without any id has a null ``component_id``.  ``root``, one of its
+    fingerprints, tells such components apart; ``text_hash`` tells rows apart that share an id.
     """
-    prints = pin(docs.select("doc_id", simhash(F.col("text"), shingle).alias("print")))
+    prints = pin(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), simhash(F.col("text"), shingle).alias("print")))
     distinct = pin(prints.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     roots = components(fingerprint_links(distinct.select("print"), radius))
     linked = distinct.join(roots, F.col("print") == F.col("node"), "left").select(
         "print", "first_id", F.coalesce("component", "print").alias("root")
     )
     smallest = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    known = pin(linked.join(smallest, "root").select("print", "component_id"))
-    return prints.join(known, "print").select("doc_id", "print", "component_id")
+    known = pin(linked.join(smallest, "root").select("print", "root", "component_id"))
+    return prints.join(known, "print").select("doc_id", "text_hash", "print", "root", "component_id")

@@ -97,6 +97,14 @@ def test_pipeline_keeps_what_is_clean(spark, marked, tmp_path):
     assert 0 < packed.count() <= 3 * 202
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(50)) for name in "abcde"]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[3]), (9, texts[4]), (None, texts[4])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (9, texts[4])]
+
+
 def test_pipeline_over_empty_tables(spark, marked, tmp_path):
     for name, table in zip(("documents", "labels"), marked):
         table.limit(0).write.parquet(os.fspath(tmp_path / f"{name}.parquet"))
