@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
 
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -89,12 +91,18 @@ def _passages(lines: list[str]) -> list[tuple[int, int, int, str]]:
     return sorted(found)
 
 
-def _removable(texts: pd.Series) -> pd.Series:
-    return pd.Series([[{"hash": h, "chunk": c} for h, c in {h: c for _, _, h, c in _passages((x or "").split("\n"))}.items()] for x in texts])
-
-
-def _hashes(texts: pd.Series) -> pd.Series:
-    return pd.Series([list({h for _, _, h, _ in _passages((x or "").split("\n"))}) for x in texts])
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different passages of each text, a few hundred texts at a time to bound the memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part, rows, hashes, contents = batch.slice(at, 500), [], [], []
+            for i, text in enumerate(part.column("text").to_pylist()):
+                found = {h: c for _, _, h, c in _passages((text or "").split("\n"))}
+                rows += [i] * len(found)
+                hashes += found
+                contents += found.values()
+            ids = part.column("doc_id").take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, pa.array(hashes, pa.int64()), pa.array(contents, pa.string())], ["doc_id", "hash", "chunk"])
 
 
 def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
@@ -127,13 +135,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     across documents.  Every row is kept, even if nothing of its text is.  Null texts stay null.  Rows without an id lose what documents
     with an id have.
     """
-    removable = F.pandas_udf(_removable, "array<struct<hash: long, chunk: string>>")
-    hashes, without = F.pandas_udf(_hashes, "array<long>"), F.pandas_udf(_without, "struct<text: string, removed: int>")
-    texts = docs.select("doc_id", F.explode(removable("text")).alias("c")).select("doc_id", "c.hash", "c.chunk")
+    without = F.pandas_udf(_without, "struct<text: string, removed: int>")
+    texts = docs.select("doc_id", "text").mapInArrow(_held, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, hash long, chunk string")
     same = texts.groupBy("hash", "chunk").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max(F.col("doc_id").isNull()).alias("unnamed"))
     repeated = same.groupBy("hash").agg(F.count("*").alias("texts"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("unnamed").alias("unnamed"))
     repeated = repeated.where("texts = 1 and (first < last or first is not null and unnamed)").select("hash", "first")
-    held = docs.select("doc_id", F.explode(hashes("text")).alias("hash"))
+    held = texts.select("doc_id", "hash")
     drop = (
         held.join(repeated, "hash").where("doc_id is null or doc_id > first")
         .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("hash").alias("repeated"))
