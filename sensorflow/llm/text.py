@@ -18,6 +18,11 @@ def lower_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_LOWER).split()
 
 
+def lower_ascii_text(text: str | None) -> str:
+    """A text with A to Z in lower case and all else unchanged; empty if it is missing."""
+    return (text or "").encode().translate(_LOWER).decode()
+
+
 def lower_ascii(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
 
