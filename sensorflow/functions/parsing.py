@@ -43,13 +43,14 @@ _JSON_OPTIONS = {
 def payload_struct(payload: Column | str, schema: T.StructType | str = _RAW_SCHEMA) -> Column:
     """The payload parsed once: ``json`` holds its fields as strings, ``hash`` its hash.
 
-    The parser stops after the first complete value and ignores what follows.  So the payload is
-    parsed as the only entry of an array, inside an object that ends with the payload's own hash: only
-    if the payload is one whole value has the array one entry and does the hash come out again.
+    The parser stops after the first complete value and ignores what follows.  So the payload is put
+    into one object twice, as the only entry of an array and as a plain value, before the payload's own
+    hash: text that closes the array, or adds to it, breaks the plain value, so that the hash comes out
+    again only if the payload is one whole value.
     """
     payload = F.col(payload) if isinstance(payload, str) else payload
     digest = F.hex(F.xxhash64(payload))
-    whole = F.concat(F.lit('{"payload":['), payload, F.lit('],"end":"'), digest, F.lit('"}'))
+    whole = F.concat(F.lit('{"payload":['), payload, F.lit('],"again":'), payload, F.lit(',"end":"'), digest, F.lit('"}'))
     return F.struct(F.from_json(whole, schema, _JSON_OPTIONS).alias("json"), digest.alias("hash"))
 
 

@@ -94,34 +94,38 @@ def unknown_type_readings(records: DataFrame, lookup: DataFrame) -> DataFrame:
 _FINGERPRINT_SALTS = ("a", "b", "c", "d")
 
 
-def landing_file_inventory(lines: DataFrame) -> DataFrame:
-    """One row per landed file: time, line counts, event-time range and the file it copies.
-
-    A file's content fingerprint is its line count and four XORs of independent
-    64-bit hashes of ``(line_no, line)``: order-free, computed in a streaming
-    aggregate, and equal exactly when the files hold the same line at every line
-    number (barring a 256-bit collision).  ``copy_of`` is the earliest file by
-    ``(file_mtime, file_name)`` with the same fingerprint, when that is not the file
-    itself.  No pairs of files are formed.
+def _with_copies(lines: DataFrame, *about: F.Column) -> DataFrame:
+    """One row per landed file: ``file_name, file_mtime, lines``, what else is asked ``about`` it, and ``copy_of``.
+
+    A file's content fingerprint is its line count and four XORs of independent 64-bit hashes of
+    ``(line_no, line)``: order-free, computed in a streaming aggregate, and equal exactly when the files
+    hold the same line at every line number (barring a 256-bit collision).  ``copy_of`` is the earliest
+    file by ``(file_mtime, file_name)`` with the same fingerprint, when that is not the file itself.  No
+    pairs of files are formed.
     """
-    parsed = parse_lines(lines, keep=("file_name", "file_mtime", "line_no", "line"))
-    usable = F.col("device_type_id").isNotNull() & F.col("event_time").isNotNull()
     hashes = [F.bit_xor(F.xxhash64(F.lit(salt), "line_no", "line")).alias(f"_h{i}") for i, salt in enumerate(_FINGERPRINT_SALTS)]
-    files = parsed.groupBy("file_name").agg(
-        F.min("file_mtime").alias("file_mtime"),
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_if(usable).cast("bigint").alias("usable_lines"),
-        F.min("event_time").alias("min_event_time"),
-        F.max("event_time").alias("max_event_time"),
-        *hashes,
+    files = lines.groupBy("file_name").agg(
+        F.min("file_mtime").alias("file_mtime"), F.count(F.lit(1)).cast("bigint").alias("lines"), *about, *hashes
     )
     files = pin(files)  # one row per file, used twice
     fingerprint = ["lines", *[f"_h{i}" for i in range(len(_FINGERPRINT_SALTS))]]
-    first = files.groupBy(*fingerprint).agg(
-        F.min(F.struct("file_mtime", "file_name")).alias("_first")
-    )
-    joined = files.join(first, fingerprint, "left")
+    first = files.groupBy(*fingerprint).agg(F.min(F.struct("file_mtime", "file_name")).alias("_first"))
     copy_of = F.when(F.col("_first.file_name") != F.col("file_name"), F.col("_first.file_name"))
-    return joined.select(
-        "file_name", "file_mtime", "lines", "usable_lines", "min_event_time", "max_event_time", copy_of.alias("copy_of")
+    return files.join(first, fingerprint, "left").withColumn("copy_of", copy_of).drop("_first", *fingerprint[1:])
+
+
+def landing_file_inventory(lines: DataFrame) -> DataFrame:
+    """One row per landed file: time, line counts, event-time range and the file it copies."""
+    parsed = parse_lines(lines, keep=("file_name", "file_mtime", "line_no", "line"))
+    usable = F.col("device_type_id").isNotNull() & F.col("event_time").isNotNull()
+    files = _with_copies(
+        parsed, F.count_if(usable).cast("bigint").alias("usable_lines"),
+        F.min("event_time").alias("min_event_time"), F.max("event_time").alias("max_event_time"),
     )
+    return files.select("file_name", "file_mtime", "lines", "usable_lines", "min_event_time", "max_event_time", "copy_of")
+
+
+def without_copied_files(lines: DataFrame) -> DataFrame:
+    """The landed lines, without those of files that hold the same as an earlier one."""
+    copies = _with_copies(lines).where("copy_of is not null").select("file_name")
+    return lines.join(copies, "file_name", "left_anti").select(*lines.columns)

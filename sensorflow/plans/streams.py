@@ -1,26 +1,28 @@
-"""Streaming queries over staged copies of the stored tables, as (spark, tables) functions."""
+"""Streaming jobs run over replays of the stored tables: each returns what the job has delivered."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from _checks.sensorflow.staging import cutoff, empty_folder, stage_landing, stage_topic
 from sensorflow.operators.windows import AGGREGATE_COLUMNS
 from sensorflow.plans import inputs, merge
 from sensorflow.plans.backfill import batch_window_backfill
 from sensorflow.session import ensure_utc, run_folder
 from sensorflow.sources.dimension import ParquetDimension
 from sensorflow.sources.landing import landed_file_stream
-from sensorflow.sources.records import record_file_stream
+from sensorflow.sources.records import RECORD_KEY, record_file_stream
+from sensorflow.sources.replay import empty_folder, moment, stage_landing, stage_topic
 from sensorflow.sources.sinks import BatchTable, ConsoleSink, TopicSink
 from sensorflow.sources.tables import read_table
 from sensorflow.streaming.ingest import EnrichToTable, ParseToTables
+from sensorflow.streaming.ledger import OffsetLedger, account
 from sensorflow.streaming.service import run_service
 from sensorflow.streaming.summary import latest_summary, run_summary
 from sensorflow.streaming.windows import Delivery, run_until_caught_up, run_window_job
 
-LAST_REPORT = {}
+#: Where the jobs that show a restart are stopped.
+STOP = "2024-03-09 12:00:00"
 
 
 def _delivery(run: str) -> Delivery:
@@ -40,7 +42,7 @@ def _window_run(spark: SparkSession, tables: str, minutes: int = 1, delay_second
     run = run_folder(spark, "stream-window")
     stage_topic(spark, tables, f"{run}/topic")
     snap = inputs.snapshot(spark, tables)
-    LAST_REPORT["window"] = run_window_job(
+    run_window_job(
         record_file_stream(spark, f"{run}/topic"), snap, _delivery(run), f"{run}/checkpoint", minutes, delay_seconds
     )
     return run
@@ -70,11 +72,10 @@ def stream_window_restart(spark: SparkSession, tables: str) -> DataFrame:
     run = run_folder(spark, "stream-restart")
     snap = inputs.snapshot(spark, tables)
     delivery = _delivery(run)
-    stage_topic(spark, tables, f"{run}/topic", F.col("kafka_ts") < cutoff())
-    first = run_window_job(record_file_stream(spark, f"{run}/topic"), snap, delivery, f"{run}/checkpoint")
-    stage_topic(spark, tables, f"{run}/topic", F.col("kafka_ts") >= cutoff())
-    second = run_window_job(record_file_stream(spark, f"{run}/topic"), snap, delivery, f"{run}/checkpoint")
-    LAST_REPORT["restart"] = (first, second)
+    stage_topic(spark, tables, f"{run}/topic", F.col("kafka_ts") < moment(STOP))
+    run_window_job(record_file_stream(spark, f"{run}/topic"), snap, delivery, f"{run}/checkpoint")
+    stage_topic(spark, tables, f"{run}/topic", F.col("kafka_ts") >= moment(STOP))
+    run_window_job(record_file_stream(spark, f"{run}/topic"), snap, delivery, f"{run}/checkpoint")
     return _aggregates(spark, run)
 
 
@@ -84,14 +85,10 @@ def _file_run(spark: SparkSession, tables: str, split: bool) -> str:
     snap = inputs.snapshot(spark, tables)
     delivery = _delivery(run)
     landing = empty_folder(spark, f"{run}/landing")
-    parts = [F.col("file_mtime") < cutoff(), F.col("file_mtime") >= cutoff()] if split else [None]
-    reports = []
+    parts = [F.col("file_mtime") < moment(STOP), F.col("file_mtime") >= moment(STOP)] if split else [None]
     for where in parts:
         stage_landing(spark, tables, landing, where)
-        reports.append(
-            run_window_job(landed_file_stream(spark, landing), snap, delivery, f"{run}/checkpoint", text="line", key=())
-        )
-    LAST_REPORT["file"] = reports
+        run_window_job(landed_file_stream(spark, landing), snap, delivery, f"{run}/checkpoint", text="line", key=())
     return run
 
 
@@ -109,7 +106,7 @@ def stream_reading_summary(spark: SparkSession, tables: str) -> DataFrame:
     stage_topic(spark, tables, f"{run}/topic")
     snap = inputs.snapshot(spark, tables)
     table = BatchTable(f"{run}/summary")
-    LAST_REPORT["summary"] = run_summary(record_file_stream(spark, f"{run}/topic"), snap, table, f"{run}/checkpoint")
+    run_summary(record_file_stream(spark, f"{run}/topic"), snap, table, f"{run}/checkpoint")
     return latest_summary(table, spark)
 
 
@@ -117,7 +114,7 @@ def _two_part_ingest(spark: SparkSession, tables: str, name: str, make_sink) ->
     ensure_utc(spark)
     run = run_folder(spark, name)
     sink = make_sink(run)
-    for where in (F.col("kafka_ts") < cutoff(), F.col("kafka_ts") >= cutoff()):
+    for where in (F.col("kafka_ts") < moment(STOP), F.col("kafka_ts") >= moment(STOP)):
         stage_topic(spark, tables, f"{run}/topic", where)
         run_until_caught_up(record_file_stream(spark, f"{run}/topic"), sink, f"{run}/checkpoint")
     return run
@@ -144,7 +141,7 @@ def _service_run(spark: SparkSession, tables: str, types: DataFrame | None) -> D
     store = ParquetDimension(f"{run}/device_types")
     if types is not None:
         store.write(types)
-    LAST_REPORT["service"] = run_service(spark, store, record_file_stream(spark, f"{run}/topic"), _delivery(run),
+    run_service(spark, store, record_file_stream(spark, f"{run}/topic"), _delivery(run),
                                          f"{run}/checkpoint")
     return _aggregates(spark, run)
 
@@ -165,3 +162,13 @@ def aggregates_merge_upsert(spark: SparkSession, tables: str) -> DataFrame:
     merge.merge_into(spark, folder, streamed)
     merge.merge_into(spark, folder, batch_window_backfill(spark, tables))
     return merge.read_table(spark, folder)
+
+
+def ingest_ledger(spark: SparkSession, tables: str) -> DataFrame:
+    """Every offset of the topic after it was ingested: runs of equally many deliveries, and where their records went."""
+    run = _two_part_ingest(
+        spark, tables, "stream-ledger",
+        lambda r: ParseToTables(BatchTable(f"{r}/readings"), BatchTable(f"{r}/quarantine")),
+    )
+    quarantined = spark.read.parquet(f"{run}/quarantine").select(*RECORD_KEY)
+    return account(OffsetLedger(f"{run}/readings-offsets"), quarantined)

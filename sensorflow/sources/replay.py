@@ -1,8 +1,7 @@
-"""Turn the stored tables into inputs a stream can read.
+"""Replay stored tables to streaming jobs, whole or in parts, as when they first arrived.
 
-The stored topic becomes a folder of Parquet record files (a topic replay); the
-landed-lines table becomes one text file per landed file.  A part can be staged
-later to model data that arrives after a stop.
+The stored topic becomes a folder of Parquet record files; the landed-lines table becomes one text
+file per landed file.  A part that is replayed later stands for what arrives after a stop.
 """
 
 from __future__ import annotations
@@ -37,6 +36,6 @@ def empty_folder(spark: SparkSession, folder: str) -> str:
     return folder
 
 
-def cutoff() -> Column:
-    """The stop between the two runs of a restart: 2024-03-09 12:00 on the UTC clock."""
-    return F.lit("2024-03-09 12:00:00").cast("timestamp")
+def moment(text: str) -> Column:
+    """A moment on the UTC clock, such as the stop between two runs of a job."""
+    return F.lit(text).cast("timestamp")

@@ -1,47 +1,40 @@
 """Streaming ingest: typed readings and enriched readings appended to tables.
 
-Each micro-batch removes repeated records within itself and against rows already in
-the table, and lands in its own ``batch_id`` folder, so a restart neither loses nor
-repeats a record and a redelivered batch replaces its first attempt.
+A ledger of offsets tells which records of a micro-batch are new, and each batch lands in its own
+``batch_id`` folder.  So a restart neither loses nor repeats a record, and a redelivered batch replaces
+its first attempt.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.enrich import enrich
 from sensorflow.operators.parse import parse_records
-from sensorflow.sources.dimension import Snapshot, path_exists
+from sensorflow.operators.partials import minute_partials
+from sensorflow.sources.dimension import Snapshot
+from sensorflow.sources.history import History
 from sensorflow.sources.records import RECORD_KEY
 from sensorflow.sources.sinks import BatchTable
-
-
-def new_records(batch: DataFrame, table: BatchTable, batch_id: int) -> DataFrame:
-    """Rows of ``batch`` whose record key is not yet in ``table`` (earlier batches only)."""
-    once = batch.dropDuplicates(list(RECORD_KEY))
-    spark = batch.sparkSession
-    if batch_id == 0 or not path_exists(spark, table.folder):
-        return once
-    bounds = once.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("_lo"), F.max("kafka_offset").alias("_hi"))
-    # The schema is given, since a first write that was cut short leaves a folder without any file to infer it from.
-    stored = spark.read.schema("kafka_partition int, kafka_offset long, batch_id long").parquet(table.folder)
-    earlier = stored.where(F.col("batch_id") < batch_id)
-    # Only the offset ranges this batch covers can hold its records again.
-    seen = earlier.join(F.broadcast(bounds), "kafka_partition").where(
-        F.col("kafka_offset").between(F.col("_lo"), F.col("_hi"))
-    ).select(*RECORD_KEY)
-    return once.join(seen, list(RECORD_KEY), "left_anti")
+from sensorflow.streaming.ledger import OffsetLedger
 
 
 @dataclass
 class ParseToTables:
-    """Typed readings with an id and a time go to ``readings``; the rest, with payload, to ``quarantine``."""
+    """Typed readings with an id and a time go to ``readings``; the rest, with payload, to ``quarantine``.
+
+    The ledger of their offsets lies beside the readings.
+    """
 
     readings: BatchTable
     quarantine: BatchTable
+    ledger: OffsetLedger = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.ledger = OffsetLedger(f"{self.readings.folder}-offsets")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_records(batch, keep=(*RECORD_KEY, "payload")).persist()
@@ -49,8 +42,9 @@ class ParseToTables:
             usable = F.col("device_type_id").isNotNull() & F.col("event_time").isNotNull()
             good = parsed.where(usable).drop("payload")
             bad = parsed.where(~usable).select(*RECORD_KEY, "payload")
-            self.readings.write(new_records(good, self.readings, batch_id), batch_id)
-            self.quarantine.write(new_records(bad, self.quarantine, batch_id), batch_id)
+            self.readings.write(self.ledger.new_records(good, batch_id), batch_id)
+            self.quarantine.write(self.ledger.new_records(bad, batch_id), batch_id)
+            self.ledger.add(parsed, batch_id)
         finally:
             parsed.unpersist()
 
@@ -61,11 +55,39 @@ class EnrichToTable:
 
     table: BatchTable
     snap: Snapshot
+    ledger: OffsetLedger = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.ledger = OffsetLedger(f"{self.table.folder}-offsets")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         parsed = parse_records(batch, keep=RECORD_KEY)
         enriched = enrich(parsed, self.snap.lookup_side(), keep=RECORD_KEY).persist()
         try:
-            self.table.write(new_records(enriched, self.table, batch_id), batch_id)
+            self.table.write(self.ledger.new_records(enriched, batch_id), batch_id)
+            self.ledger.add(enriched, batch_id)
         finally:
             enriched.unpersist()
+
+
+@dataclass
+class AddToHistory:
+    """Named readings with a time, added to the history as one load a trigger; late ones correct it like any others."""
+
+    history: History
+    snap: Snapshot
+    ledger: OffsetLedger = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.ledger = OffsetLedger(f"{self.history.folder}/offsets")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        timed = parse_records(batch, keep=RECORD_KEY).where(F.col("event_time").isNotNull())
+        named = enrich(timed, self.snap.lookup_side(), keep=RECORD_KEY).persist()
+        load = f"topic-{batch_id}"
+        try:
+            self.history.add(minute_partials(self.ledger.new_records(named, batch_id), "topic"), load)
+            self.history.refresh(batch.sparkSession, load)
+            self.ledger.add(named, batch_id)
+        finally:
+            named.unpersist()

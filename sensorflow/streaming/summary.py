@@ -19,29 +19,27 @@ from sensorflow.session import pin
 from sensorflow.sources.dimension import Snapshot
 from sensorflow.sources.records import RECORD_KEY
 from sensorflow.sources.sinks import BatchTable
-from sensorflow.streaming.ingest import new_records
+from sensorflow.streaming.ledger import OffsetLedger
 from sensorflow.streaming.windows import RunReport, run_until_caught_up
 
 
 @dataclass
 class SummaryRefresh:
-    """Writes the summary to ``table``; counted records and sums are kept in folders beside it."""
+    """Writes the summary to ``table``; counted offsets and sums are kept in folders beside it."""
 
     table: BatchTable
     snap: Snapshot
 
     def __post_init__(self) -> None:
-        self.counted = BatchTable(f"{self.table.folder}-counted")
+        self.ledger = OffsetLedger(f"{self.table.folder}-offsets")
         self.sums = BatchTable(f"{self.table.folder}-sums")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         readings = parse_records(batch, keep=RECORD_KEY, flag=True).where("is_object").persist()
-        new = new_records(readings, self.counted, batch_id).persist()
         try:
-            self.sums.write(summary_partials(new), batch_id)
-            self.counted.write(new.select(*RECORD_KEY), batch_id)
+            self.sums.write(summary_partials(self.ledger.new_records(readings, batch_id)), batch_id)
+            self.ledger.add(readings, batch_id)
         finally:
-            new.unpersist()
             readings.unpersist()
         sums = self.sums.read(batch.sparkSession).where(F.col("batch_id") <= batch_id)
         total = [F.sum(c).alias(c) for c in ("n", "sum_t", "n_t", "sum_h", "n_h")]

@@ -57,7 +57,8 @@ def test_object_flag(spark):
     assert flags == [True] * 16 + [False] * 7
 
 
-BROKEN = [VALID + tail for tail in (" x", VALID, "}", ",", "]", "," + VALID, ',"more":1', ',"end":"x"')] + [VALID.replace('"', "'")]
+# Made up: text after or around a valid object that could pass for a part of it.
+BROKEN = [VALID + tail for tail in (" x", VALID, "}", ",", "]", "," + VALID, ',"more":1', ',"end":"x"', '],"x":[1', '],"payload":[' + VALID, '],"again":1,"x":[1', '],"again":' + VALID)] + [VALID.replace('"', "'")]
 
 
 def test_payloads_that_are_more_or_less_than_one_object(spark):
