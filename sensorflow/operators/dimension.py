@@ -124,15 +124,37 @@ def near_duplicate_names(types: DataFrame) -> DataFrame:
     return grouped.where(F.size("names") >= 2)
 
 
+def accepted_changes(updates: DataFrame) -> DataFrame:
+    """``batch_id, id, type_name, submitted_at`` of the batches that are not rejected; a batch counts from its latest row on."""
+    accepted = batch_verdicts(updates).where(F.col("reason").isNull()).select("batch_id")
+    times = updates.groupBy("batch_id").agg(F.max("submitted_at").alias("submitted_at")).join(accepted, "batch_id", "left_semi")
+    return updates.select("batch_id", "id", "type_name").join(times, "batch_id")
+
+
+def name_versions(current: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every name of each id in turn, with the accepted batch that set it and the one that replaced it.
+
+    ``current`` holds the names before all ``changes``.  Batches count in the order of their ids; one that
+    sets the name which an id has already starts no version.
+    """
+    first = current.select(F.lit(None).cast("long").alias("batch_id"), "id", "type_name", F.lit(None).cast("timestamp").alias("submitted_at"))
+    line = Window.partitionBy("id").orderBy(F.col("batch_id").asc_nulls_first())
+    before = F.lag("type_name").over(line)
+    steps = first.unionByName(changes.select(*first.columns)).withColumn("before", before)
+    kept = steps.where("before is null or before <> type_name")
+    return kept.select(
+        "id", F.row_number().over(line).alias("version"), "type_name", F.col("batch_id").alias("from_batch"),
+        F.lead("batch_id").over(line).alias("to_batch"), F.col("submitted_at").alias("changed_at"),
+    )
+
+
 def name_history(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Which name each id had from when until when: ``id, type_name, since, until`` (null: open).
 
     ``current`` holds from the beginning; an accepted change batch comes into force at the latest
     ``submitted_at`` of its rows.  Of the batches in force, the one with the highest ``batch_id`` names an id.
     """
-    accepted = batch_verdicts(updates).where(F.col("reason").isNull()).select("batch_id")
-    times = updates.groupBy("batch_id").agg(F.max("submitted_at").alias("since")).join(accepted, "batch_id", "left_semi")
-    named = updates.select("id", "batch_id", "type_name").join(times, "batch_id")
+    named = accepted_changes(updates).withColumnRenamed("submitted_at", "since")
     always = current.select("id", F.lit(None).cast("long").alias("batch_id"), "type_name", F.lit(None).cast("timestamp").alias("since"))
     changes = named.select(*always.columns).unionByName(always)
     line = Window.partitionBy("id").orderBy(F.col("since").asc_nulls_first())

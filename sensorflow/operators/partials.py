@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from sensorflow.functions.formatting import half_up_1
 
 GRAINS = ("hour", "day")
+#: Values that a sketch keeps at its top level. With this many, ranks are off by less than half a percent.
+SKETCH_SIZE = 1024
 
 
 def _number(column: str) -> F.Column:
@@ -46,3 +48,21 @@ def roll_up(partials: DataFrame, sources: tuple[str, ...]) -> DataFrame:
         )
 
     return periods(GRAINS[0]).unionByName(periods(GRAINS[1]))
+
+
+def humidity_sketches(enriched: DataFrame) -> DataFrame:
+    """``minute, device_type, sketch, humidities``: a small summary of each minute's humidities that merges with others."""
+    return enriched.groupBy(F.date_trunc("minute", "event_time").alias("minute"), "device_type").agg(
+        F.kll_sketch_agg_double(_number("humidity"), SKETCH_SIZE).alias("sketch"), F.count(_number("humidity")).alias("humidities")
+    )
+
+
+def daily_quantiles(sketches: DataFrame, percents: tuple[int, ...]) -> DataFrame:
+    """Humidity quantiles per day and device type from merged sketches; each is one of the day's values."""
+    merged = sketches.groupBy(F.to_date("minute").alias("day"), "device_type").agg(
+        F.kll_merge_agg_double(F.when(F.col("humidities") > 0, F.col("sketch")), SKETCH_SIZE).alias("sketch"), F.sum("humidities").alias("humidities")
+    )
+    each = merged.withColumn("percent", F.explode(F.array(*map(F.lit, percents))))
+    # A percentage from an explode isn't constant, as the function asks for, so each has its own branch.
+    found = F.coalesce(*(F.when(F.col("percent") == p, F.kll_sketch_get_quantile_double("sketch", F.lit(p / 100))) for p in percents))
+    return each.select("day", "device_type", "percent", F.when(F.col("humidities") > 0, found).alias("approx_humidity"), "humidities")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from sensorflow.operators.windows import window_aggregates
 from sensorflow.plans import inputs
 from sensorflow.plans.backfill import backfill_from_records
 from sensorflow.session import pin, run_folder
-from sensorflow.sources.dimension import ParquetDimension, load_snapshot
+from sensorflow.sources.dimension import ChangeLog, ParquetDimension, load_snapshot
 from sensorflow.sources.records import RECORD_KEY, distinct_records
 from sensorflow.sources.tables import read_table, table_path
 
@@ -45,13 +46,20 @@ def rejected_update_batches(spark: SparkSession, tables: str) -> DataFrame:
     return ops.rejected_batches(read_table(spark, tables, "device_type_updates"))
 
 
+def _rewrite(spark: SparkSession, source, target, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Write ``change`` of the source's rows; a Parquet store in place, so that no other writer's rows are lost."""
+    if source == target and isinstance(target, ParquetDimension):
+        target.update(spark, change)
+    else:
+        target.write(change(source.read(spark)))
+
+
 def apply_updates(spark: SparkSession, source, updates: DataFrame, target) -> DataFrame:
     """Validate the change batches, log the rejected ones, write the updated dimension."""
     rejected = [r["batch_id"] for r in ops.rejected_batches(updates).select("batch_id").orderBy("batch_id").toLocalIterator()]
     if rejected:
         log.warning("rejected device-type batches: %s", rejected)
-    updated = ops.apply_update_batches(source.read(spark), updates)
-    target.write(updated)
+    _rewrite(spark, source, target, lambda current: ops.apply_update_batches(current, updates))
     return target.read(spark)
 
 
@@ -69,8 +77,7 @@ def bootstrap(spark: SparkSession, source, target) -> DataFrame:
     same store.  Returns ``id, type_name, position`` and logs the row count.
     """
     source.ensure_table(spark)
-    table = ops.upsert_types(source.read(spark), ops.seed_types(spark))
-    target.write(table)
+    _rewrite(spark, source, target, lambda current: ops.upsert_types(current, ops.seed_types(spark)))
     back = target.read(spark)
     log.info("device-type dimension holds %d rows", back.count())
     return ops.list_types(back)
@@ -82,6 +89,17 @@ def dimension_bootstrap(spark: SparkSession, tables: str) -> DataFrame:
     return bootstrap(spark, source, target)
 
 
+def dimension_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every name a device type has had, from a log that each writer adds its own change batches to.
+
+    The log holds accepted batches under their ids.  Writers never touch each other's, and a batch that is
+    applied again replaces itself, so the history doesn't depend on who applies what when.
+    """
+    changes = ChangeLog(run_folder(spark, "changes"))
+    changes.add(ops.accepted_changes(read_table(spark, tables, "device_type_updates")))
+    return ops.name_versions(inputs.snapshot(spark, tables).table, changes.read(spark))
+
+
 def upsert_then_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Apply the change batches, then recompute the 1-minute backfill with the new names."""
     updated = dimension_upsert(spark, tables)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.operators.audits import without_copied_files
 from sensorflow.operators.enrich import enrich
-from sensorflow.operators.partials import minute_partials
+from sensorflow.operators.partials import daily_quantiles, humidity_sketches, minute_partials
 from sensorflow.plans import inputs
 from sensorflow.session import run_folder
 from sensorflow.sources.history import History
@@ -19,6 +19,8 @@ from sensorflow.streaming.windows import run_until_caught_up
 
 #: The topic is taken in up to here first, and the rest, with what comes late for earlier windows, after it.
 FIRST_PART = "2024-03-09 12:00:00"
+#: The humidity quantiles reported per day.
+PERCENTS = (5, 25, 50, 75, 95)
 
 
 def history_rollups(spark: SparkSession, tables: str) -> DataFrame:
@@ -37,3 +39,11 @@ def history_rollups(spark: SparkSession, tables: str) -> DataFrame:
         stage_topic(spark, tables, f"{run}/topic", part)
         run_until_caught_up(record_file_stream(spark, f"{run}/topic"), AddToHistory(history, snap), f"{run}/checkpoint")
     return history.periods(spark)
+
+
+def daily_humidity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Humidity quantiles per day and device type, from stored sketches of the minutes."""
+    folder = run_folder(spark, "sketches")
+    named = enrich(inputs.timed_readings(inputs.records(spark, tables)), inputs.snapshot(spark, tables).lookup_side())
+    humidity_sketches(named).write.parquet(folder)
+    return daily_quantiles(spark.read.parquet(folder), PERCENTS)

@@ -15,7 +15,7 @@ from sensorflow.sources.records import RECORD_KEY, record_file_stream
 from sensorflow.sources.replay import empty_folder, moment, stage_landing, stage_topic
 from sensorflow.sources.sinks import BatchTable, ConsoleSink, TopicSink
 from sensorflow.sources.tables import read_table
-from sensorflow.streaming.ingest import EnrichToTable, ParseToTables
+from sensorflow.streaming.ingest import EnrichAsArrived, EnrichToTable, ParseToTables
 from sensorflow.streaming.ledger import OffsetLedger, account
 from sensorflow.streaming.service import run_service
 from sensorflow.streaming.summary import latest_summary, run_summary
@@ -172,3 +172,11 @@ def ingest_ledger(spark: SparkSession, tables: str) -> DataFrame:
     )
     quarantined = spark.read.parquet(f"{run}/quarantine").select(*RECORD_KEY)
     return account(OffsetLedger(f"{run}/readings-offsets"), quarantined)
+
+
+def stream_live_renames(spark: SparkSession, tables: str) -> DataFrame:
+    """The topic's readings under the names in force as they arrived, while the dimension changes under the running job."""
+    snap = inputs.snapshot(spark, tables)
+    changes = lambda: read_table(spark, tables, "device_type_updates")
+    run = _two_part_ingest(spark, tables, "stream-renames", lambda r: EnrichAsArrived(BatchTable(f"{r}/named"), snap, changes))
+    return spark.read.parquet(f"{run}/named").drop("batch_id")

@@ -7,6 +7,8 @@ broadcasts it to the readings only after its size is known to fit.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +21,8 @@ DIMENSION_SCHEMA = T.StructType(
     [T.StructField("id", T.IntegerType()), T.StructField("type_name", T.StringType())]
 )
 
+CHANGE_SCHEMA = "id int, type_name string, submitted_at timestamp, batch_id long"
+
 #: Largest dimension, in bytes of ids and names, that the jobs broadcast; beyond it the lookup join shuffles instead.
 BROADCAST_BYTES = 64 << 20
 
@@ -85,15 +89,21 @@ class ParquetDimension:
 
     Each write adds a whole new version in a folder of its own; readers take the newest one that is
     complete.  A write that is cut short thus leaves the version before it in force.  A folder without
-    versions is read as it is.
+    versions is read as it is.  Writers may run at the same time: a version is written aside and then
+    renamed, which only one of them can do for each number; the others start again from its rows.
     """
 
     path: str
 
-    def _versions(self, spark: SparkSession) -> list[int]:
-        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/version-*/_SUCCESS")
-        found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
-        return sorted(int(x.getPath().getParent().getName().removeprefix("version-")) for x in found or [])
+    def _files(self, spark: SparkSession):
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return hpath, hpath(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self, spark: SparkSession, complete: bool = True) -> list[int]:
+        hpath, files = self._files(spark)
+        folders = [x.getPath() for x in files.globStatus(hpath(f"{self.path}/version-*")) or []]
+        whole = [x for x in folders if not complete or files.exists(hpath(x, "_SUCCESS"))]
+        return sorted(int(x.getName().removeprefix("version-")) for x in whole)
 
     def ensure_table(self, spark: SparkSession) -> None:
         """Nothing to do: a folder that doesn't exist reads as an empty table."""
@@ -107,10 +117,38 @@ class ParquetDimension:
             return spark.createDataFrame([], DIMENSION_SCHEMA)
         return spark.read.schema(DIMENSION_SCHEMA).parquet(self.path)
 
+    def update(self, spark: SparkSession, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Store ``change`` of the newest rows; it is worked out again if another writer comes first."""
+        hpath, files = self._files(spark)
+        while True:
+            version = max(self._versions(spark, complete=False), default=0) + 1
+            aside = f"_rows-{uuid.uuid4().hex}"  # readers skip names that begin like this
+            change(self.read(spark)).select("id", "type_name").write.parquet(f"{self.path}/{aside}")
+            target = hpath(f"{self.path}/version-{version}")
+            # Where the version exists already, the folder is moved into it instead of taking its name.
+            if files.rename(hpath(f"{self.path}/{aside}"), target) and not files.exists(hpath(target, aside)):
+                return
+
     def write(self, table: DataFrame) -> None:
         """Replace the stored rows; ``table`` may read this path."""
-        version = max(self._versions(table.sparkSession), default=0) + 1
-        table.select("id", "type_name").write.mode("overwrite").parquet(f"{self.path}/version-{version}")
+        self.update(table.sparkSession, lambda _: table)
+
+
+@dataclass(frozen=True)
+class ChangeLog:
+    """Change batches of the dimension below ``folder``, each in a folder of its own."""
+
+    folder: str
+
+    def add(self, changes: DataFrame) -> None:
+        """Add whole batches of accepted changes; one that is there already is replaced."""
+        writer = changes.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(self.folder)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if not path_exists(spark, self.folder):
+            return spark.createDataFrame([], CHANGE_SCHEMA)
+        return spark.read.schema(CHANGE_SCHEMA).parquet(self.folder)
 
 
 @dataclass(frozen=True)

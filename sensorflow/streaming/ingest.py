@@ -7,12 +7,13 @@ its first attempt.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.operators.enrich import enrich
+from sensorflow.operators.enrich import enrich, under_names_in_force
 from sensorflow.operators.parse import parse_records
 from sensorflow.operators.partials import minute_partials
 from sensorflow.sources.dimension import Snapshot
@@ -91,3 +92,30 @@ class AddToHistory:
             self.ledger.add(named, batch_id)
         finally:
             named.unpersist()
+
+
+@dataclass
+class EnrichAsArrived:
+    """Records under the names in force in the hour in which they arrived, appended once each.
+
+    The dimension's changes are read again for each trigger, so that a running stream takes up renames and
+    new types without a restart.  Which of them hold for a record follows from the time of its arrival,
+    not of its trigger: later changes alter nothing that is written, and a replay gives the same rows.
+    """
+
+    table: BatchTable
+    snap: Snapshot
+    changes: Callable[[], DataFrame]
+    ledger: OffsetLedger = field(init=False)
+
+    def __post_init__(self) -> None:
+        self.ledger = OffsetLedger(f"{self.table.folder}-offsets")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        parsed = parse_records(batch, keep=("kafka_ts", *RECORD_KEY)).persist()
+        try:
+            named = under_names_in_force(self.ledger.new_records(parsed, batch_id), self.snap.table, self.changes())
+            self.table.write(named, batch_id)
+            self.ledger.add(parsed, batch_id)
+        finally:
+            parsed.unpersist()

@@ -3,11 +3,12 @@
 import datetime as dt
 import math
 import random
+from bisect import bisect_left, bisect_right
 from statistics import mean, median
 
 from helpers import at, rows_of
 from sensorflow.operators.audits import landing_file_inventory, without_copied_files
-from sensorflow.operators.partials import minute_partials, roll_up
+from sensorflow.operators.partials import daily_quantiles, humidity_sketches, minute_partials, roll_up
 from sensorflow.session import run_folder
 from sensorflow.sources.history import SOURCES, History
 
@@ -71,3 +72,19 @@ def test_lines_of_copied_files_are_left_out(spark):
     copies = {r["file_name"]: r["copy_of"] for r in landing_file_inventory(lines).collect()}
     assert copies == {"a": None, "a-r1": "a", "b": None, "c": None}
     assert rows_of(without_copied_files(lines), ["file_name", "line"]) == [("a", "1"), ("a", "2"), ("b", "1"), ("b", "2"), ("c", "1")]
+
+
+def test_merged_sketches_stay_within_one_percent(spark):
+    rng = random.Random(8)
+    rows = [(at("00:00:00") + dt.timedelta(seconds=rng.randrange(86400)), None, v, "a", "topic")
+            for v in [round(rng.gauss(50, 9), 3) for _ in range(60_000)] + [None, math.nan] * 50]
+    rows.append((at("00:00:00"), None, None, "none", "topic"))
+    folder = run_folder(spark, "sketches")
+    humidity_sketches(spark.createDataFrame(rows, SCHEMA)).write.parquet(folder)
+    found = daily_quantiles(spark.read.parquet(folder), (5, 25, 50, 75, 95)).orderBy("percent").collect()
+    values = sorted(r[2] for r in rows if r[2] is not None and not math.isnan(r[2]))
+    assert [r["approx_humidity"] for r in found if r["device_type"] == "none"] == [None] * 5
+    for r in (r for r in found if r["device_type"] == "a"):
+        low, high = bisect_left(values, r["approx_humidity"]) + 1, bisect_right(values, r["approx_humidity"])
+        target, n = r["percent"] / 100 * len(values), r["humidities"]
+        assert n == len(values) and low <= high and max(low - target, target - high, 0) <= 0.01 * n + 1
