@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import deque
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import pandas as pd
 import pyarrow as pa
@@ -11,21 +12,48 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A line of so many words is a passage of its own, and so are neighbouring lines that have them together.
-LONG_LINE = 20
-#: One in so many places between short lines is a boundary.
-SPACING = 4
+from sensorflow.session import pin
 
+#: Bytes of the shortest passage that is removed, lines without any letter or digit aside.
+LEAST = 120
+#: In any lines of so many bytes together there is a boundary.
+WINDOW = 50
+#: A passage that this share of all repeated ones is equal to is matched by broadcast. There are no more than its inverse.
+HOT = 1e-4
 
-def _chunk_ends(lines: list[str], words: list[int]) -> list[int]:
-    """Where chunks end: a rolling hash over two neighbouring lines decides, and long lines stand alone."""
-    long = [len(x) > 2 * LONG_LINE and n >= LONG_LINE for x, n in zip(lines, words)]
-    hashes, ends = [xxhash.xxh64_intdigest(x) for x in lines], []
-    for i in range(1, len(lines)):
-        rolling = (hashes[i - 1] * 31 + hashes[i]) & 0xFFFFFFFFFFFFFFFF
-        if long[i - 1] or long[i] or (rolling >> 32) % SPACING == 0:
-            ends.append(i)
-    return [*ends, len(lines)]
+_WORD = re.compile(r"[^\W_]")
+_NEIGHBOURS = pa.list_(pa.int64())
+
+
+def _weights(lines: list[str]) -> list[int]:
+    return [len(x.encode()) if _WORD.search(x) else 0 for x in lines]
+
+
+def _boundaries(hashes: list[int], weights: list[int]) -> list[int]:
+    """Where chunks begin, and the end: decided by a rolling hash over two neighbouring lines.
+
+    Each window of lines that have ``WINDOW`` bytes puts a boundary where the rolling hash is smallest in
+    it.  So boundaries depend on nearby lines alone, and no chunk is much longer than a window.  A line
+    that is a passage by itself stands alone.
+    """
+    rolling = [(a * 31 + b) & 0xFFFFFFFFFFFFFFFF for a, b in zip(hashes, [*hashes[1:], 0])]
+    found, least, end, total = {0, len(hashes)}, deque(), 0, 0
+    for start, own in enumerate(weights):
+        while end < len(weights) and total < WINDOW:
+            while least and rolling[least[-1]] > rolling[end]:
+                least.pop()
+            least.append(end)
+            total += weights[end]
+            end += 1
+        if own >= LEAST:
+            found.update((start, start + 1))
+        if total < WINDOW:
+            continue
+        while least[0] < start:
+            least.popleft()
+        found.add(least[0])
+        total -= own
+    return sorted(found)
 
 
 def chunks(text: str | None) -> list[str]:
@@ -35,116 +63,121 @@ def chunks(text: str | None) -> list[str]:
     newlines gives the text again.
     """
     lines = (text or "").split("\n")
-    ends = _chunk_ends(lines, [len(x.split()) for x in lines])
-    return ["\n".join(lines[a:b]) for a, b in zip([0, *ends], ends)]
+    ends = _boundaries([_signed(x) for x in lines], _weights(lines))
+    return ["\n".join(lines[a:b]) for a, b in zip(ends, ends[1:])]
 
 
-def _counts(lines: list[str], words: list[int]) -> bool:
-    """Whether a chunk may be removed: it has several lines with words, or one long line."""
-    return sum(map(bool, words)) > 1 or sum(words) >= LONG_LINE and sum(map(len, lines)) + len(lines) - 1 > 2 * LONG_LINE
+def _signed(text: str) -> int:
+    x = xxhash.xxh64_intdigest(text)
+    return x - (1 << 64) if x >> 63 else x
 
 
-def _runs(words: list[int]) -> set[tuple[int, int]]:
-    """From each line with words the fewest lines onwards, and backwards, that have ``LONG_LINE`` words.
+def _neighbours(hashes: list[int], weights: list[int], at: int, step: int) -> list[int]:
+    """Hashes of the lines next to a passage, as far as another passage may take to begin."""
+    found, left = [], WINDOW + LEAST
+    while 0 <= at < len(hashes) and left > 0:
+        found.append(hashes[at])
+        left -= max(1, weights[at])
+        at += step
+    return found
 
-    Every passage of whole lines with as many words is the union of the runs inside it.
-    """
-    runs, end, total = set(), 0, 0
-    for start, own in enumerate(words):
-        while end < len(words) and total < LONG_LINE:
-            total += words[end]
-            end += 1
-        if total < LONG_LINE:
-            break
-        if own:
-            runs.add((start, end))
-        total -= own
-    start = total = 0
-    for end, own in enumerate(words, 1):
-        total += own
-        while total - words[start] >= LONG_LINE:
-            total -= words[start]
-            start += 1
-        if own and total >= LONG_LINE:
-            runs.add((start, end))
-    return runs
 
+def _passages(lines: list[str]) -> Iterator[tuple[int, int, str | None, list[int], list[int]]]:
+    """From each boundary the fewest chunks that have ``LEAST`` bytes: start, end, content, and hashes of the lines before and after.
 
-def _passages(lines: list[str]) -> list[tuple[int, int, int, str]]:
-    """Start, end, hash and content of all chunks and runs that may be removed, by start.
-
-    The content of a chunk is its text.  Runs overlap, so theirs is a cryptographic digest.
+    A passage that the text has had before comes without content, and reaches as far as it repeats.
     """
-    words = [len(x.split()) for x in lines]
-    ends = _chunk_ends(lines, words)
-    found, alone = [], set()
-    for a, b in zip([0, *ends], ends):
-        if _counts(lines[a:b], words[a:b]):
-            chunk = "\n".join(lines[a:b])
-            x = xxhash.xxh64_intdigest(chunk, 1)
-            found.append((a, b, x - (1 << 64) if x >> 63 else x, chunk))
-            if b == a + 1:
-                alone.add((a, b))
-    for a, b in _runs(words) - alone:
-        x = blake2b("\n".join(lines[a:b]).encode(), digest_size=24).digest()
-        found.append((a, b, int.from_bytes(x[:8], "big", signed=True), x[8:].hex()))
-    return sorted(found)
-
-
-def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different passages of each text, a few hundred texts at a time to bound the memory."""
+    hashes, weights, seen = [_signed(x) for x in lines], _weights(lines), {}
+    ends = _boundaries(hashes, weights)
+    last = total = 0
+    for i, start in enumerate(ends):
+        while last < len(ends) - 1 and total < LEAST:
+            total += sum(weights[ends[last] : ends[last + 1]])
+            last += 1
+        if total < LEAST:
+            return
+        end, content = ends[last], "\n".join(lines[start : ends[last]])
+        first, stop = seen.setdefault(content, (start, end))
+        if start >= stop:
+            while end < len(lines) and stop < start and lines[end] == lines[stop]:
+                end, stop = end + 1, stop + 1
+            while first and start > stop and lines[start - 1] == lines[first - 1]:
+                start, first = start - 1, first - 1
+            yield start, end, None, [], []
+        else:
+            yield start, end, content, _neighbours(hashes, weights, start - 1, -1), _neighbours(hashes, weights, end, 1)
+        total -= sum(weights[ends[i] : ends[i + 1]])
+
+
+def _held(batches: Iterator[pa.RecordBatch], texts: bool) -> Iterator[pa.RecordBatch]:
+    """The passages of each text, a few hundred texts at a time to bound the memory."""
+    names = ["doc_id", "text_hash", "hash", "start", "end", "before", "after", *(["chunk"] if texts else [])]
     for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part, rows, hashes, contents = batch.slice(at, 500), [], [], []
+        for at in range(0, batch.num_rows, 200):
+            part, rows = batch.slice(at, 200), []
             for i, text in enumerate(part.column("text").to_pylist()):
-                found = {h: c for _, _, h, c in _passages((text or "").split("\n"))}
-                rows += [i] * len(found)
-                hashes += found
-                contents += found.values()
-            ids = part.column("doc_id").take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([ids, pa.array(hashes, pa.int64()), pa.array(contents, pa.string())], ["doc_id", "hash", "chunk"])
+                found = _passages((text or "").split("\n"))
+                rows += [(i, None if c is None else _signed(c), a, b, before, after, c) for a, b, c, before, after in found if c or not texts]
+            columns = list(zip(*rows)) or [()] * 7
+            own = pa.array(columns[0], pa.int64())
+            kinds = (pa.int64(), pa.int32(), pa.int32(), _NEIGHBOURS, _NEIGHBOURS, pa.string())
+            held = [pa.array(x, kind) for x, kind in zip(columns[1:], kinds)]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(own), part.column("text_hash").take(own), *held[: len(names) - 2]], names)
 
 
-def _without(texts: pd.Series, repeated: pd.Series) -> pd.DataFrame:
+def _without(texts: pd.Series, ranges: pd.Series) -> pd.DataFrame:
     out = []
-    for text, drop in zip(texts, repeated):
-        if text is None:
-            out.append((None, 0))
+    for text, repeated in zip(texts, ranges):
+        if text is None or repeated is None:
+            out.append((text, 0))
             continue
-        lines, drop = text.split("\n"), set(() if drop is None else drop)
-        kept, first = [True] * len(lines), {}
-        for start, end, h, content in _passages(lines):
-            # A run that overlaps its own first copy would take lines of that copy.
-            if h in drop or start >= first.setdefault((h, content), end):
-                kept[start:end] = [False] * (end - start)
+        lines = text.split("\n")
+        kept = [True] * len(lines)
+        for x in repeated:
+            kept[x["start"] : x["end"]] = [False] * (x["end"] - x["start"])
         out.append(("\n".join(x for x, k in zip(lines, kept) if k), len(lines) - sum(kept)))
     return pd.DataFrame(out, columns=["text", "removed"])
 
 
+def _common(own: str, other: str) -> F.Column:
+    """How many lines agree, from the passage outwards."""
+    differs = F.zip_with(own, other, lambda a, b: ~a.eqNullSafe(b))
+    at = F.array_position(differs, True)
+    return F.when(at > 0, at - 1).otherwise(F.size(differs)).cast("int")
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Remove passages of lines that stand in an earlier document, or earlier in the same one.
 
-    Every repeated passage of whole lines is removed if it has ``LONG_LINE`` words, however short its
-    lines are; of shorter ones, those that are chunks of several lines.  What is repeated only inside
-    lines stays: a line is removed whole or not at all.
+    Texts are cut into chunks of lines at places that the lines themselves decide, so that a passage is
+    cut alike everywhere.  Chunks that have ``LEAST`` bytes together are compared byte for byte across all
+    documents, and a repeated one is extended line by line as far as the first document that has it
+    agrees.  So passages of some ``2 * WINDOW + LEAST`` bytes are found however short their lines are, and
+    single lines from ``LEAST`` bytes on.  Shorter repeats, such as closing brackets, stay; so does what is
+    repeated only inside lines.
 
     Returns ``row``, a struct of all columns of ``docs`` (``doc_id``, ``text`` and any others), with
     ``text`` (what is left) and ``removed`` (lines removed).  The document with the smallest
-    ``doc_id`` keeps a passage; rows that share an id are one document.  Chunks are compared byte for
-    byte, and overlapping runs of lines by digest: a hash that stands for different ones removes none
-    across documents.  Every row is kept, even if nothing of its text is.  Null texts stay null.  Rows without an id lose what documents
-    with an id have.
+    ``doc_id`` keeps a passage; rows that share an id are one document.  Every row is kept, even if nothing
+    of its text is.  Null texts stay null.  Rows without an id lose what documents with an id have.
     """
     without = F.pandas_udf(_without, "struct<text: string, removed: int>")
-    texts = docs.select("doc_id", "text").mapInArrow(_held, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, hash long, chunk string")
-    same = texts.groupBy("hash", "chunk").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max(F.col("doc_id").isNull()).alias("unnamed"))
-    repeated = same.groupBy("hash").agg(F.count("*").alias("texts"), F.min("first").alias("first"), F.max("last").alias("last"), F.max("unnamed").alias("unnamed"))
-    repeated = repeated.where("texts = 1 and (first < last or first is not null and unnamed)").select("hash", "first")
-    held = texts.select("doc_id", "hash")
-    drop = (
-        held.join(repeated, "hash").where("doc_id is null or doc_id > first")
-        .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("hash").alias("repeated"))
+    narrow = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, hash long, start int, end int, before array<long>, after array<long>"
+    whole = narrow.mapInArrow(lambda batches: _held(batches, True), f"{schema}, chunk string")
+    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "before", "after"))).alias("first")
+    same = whole.groupBy("hash", "chunk").agg(first, F.max("doc_id").alias("last"), F.max(F.col("doc_id").isNull()).alias("unnamed"), F.count("*").alias("n"))
+    # A hash that stands for different passages removes none.
+    one = same.groupBy("hash").agg(*(F.first(c).alias(c) for c in ("first", "last", "unnamed", "n")), F.count("*").alias("texts"))
+    repeated = pin(one.where("texts = 1 and first is not null and (first.doc_id < last or unnamed)").select("hash", "first", "n"))
+    held = pin(narrow.mapInArrow(lambda batches: _held(batches, False), schema))  # without content, for several joins
+    most = HOT * (repeated.agg(F.sum("n")).first()[0] or 0)
+    matched = held.join(F.broadcast(repeated.where(F.col("n") > most)), "hash").union(held.join(repeated.where(F.col("n") <= most), "hash"))
+    later = matched.where("doc_id is null or doc_id > first.doc_id").select(
+        "doc_id", "text_hash", (F.col("start") - _common("before", "first.before")).alias("start"), (F.col("end") + _common("after", "first.after")).alias("end")
     )
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("id"), docs["text"].alias("whole"))
-    left = rows.join(drop, F.col("id").eqNullSafe(F.col("of")), "left")
-    return left.select("row", without("whole", "repeated").alias("left")).select("row", "left.text", "left.removed")
+    again = held.where("hash is null").select("doc_id", "text_hash", "start", "end")
+    drop = later.union(again).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("whole_hash"), docs["text"].alias("whole"))
+    left = rows.join(drop, F.col("id").eqNullSafe(F.col("of")) & (F.col("whole_hash") == F.col("of_text")), "left")
+    return left.select("row", without("whole", "ranges").alias("left")).select("row", "left.text", "left.removed")

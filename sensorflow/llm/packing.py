@@ -6,6 +6,7 @@ import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -60,8 +61,8 @@ class WordTokenizer:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        # Only the tokenizer lowers a capital sigma alike at the end of a word and elsewhere.
-        lower = (x if "\u03a3" in x else x.lower() for x in texts)
+        # The tokenizer lowers a capital sigma alike everywhere, and composes a dotted I with what follows first.
+        lower = (x if "\u03a3" in x or "\u0130" in x else x.lower() for x in texts)
         split = [self.SPLIT.sub(r" \1", x).replace("\n", " ").split(" ") for x in lower]
         if len(self.known) > KNOWN_WORDS:
             self.known = {"": b""}
@@ -74,10 +75,10 @@ def _tokenizer(tokenizer: str) -> WordTokenizer:
     return WordTokenizer(tokenizer)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int = 0, keep_ids: bool = False, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Cut each document's tokens, closed by ``end_id``, into pieces of ``capacity``.
 
-    Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` (of the ids as
+    Returns the columns to ``keep``, ``piece`` (from 0), ``start``, ``length``, ``ids_crc32`` (of the ids as
     little-endian unsigned 32-bit integers) and ``ids`` (those bytes, or null unless they are to be
     kept).  Null texts count as empty: they have the end token alone.
     """
@@ -94,8 +95,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: in
                 out.append([{"length": len(x) // 4, "ids_crc32": zlib.crc32(x), "ids": x if keep_ids else None} for x in pieces])
         return pd.Series(out)
 
-    return docs.select("doc_id", F.posexplode(cut("text")).alias("piece", "p")).select(
-        "doc_id", "piece", (F.col("piece").cast("long") * capacity).alias("start"),
+    return docs.select(*keep, F.posexplode(cut("text")).alias("piece", "p")).select(
+        *keep, "piece", (F.col("piece").cast("long") * capacity).alias("start"),
         F.col("p.length").cast("long").alias("length"), "p.ids_crc32", "p.ids",
     )
 
@@ -250,6 +251,36 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _numbered(rows: DataFrame, *keys: str) -> DataFrame:
+    """Add ``number``, from 0, in the order of ``keys``.  One number for each task comes to the driver."""
+    at = F.monotonically_increasing_id()
+    ordered = pin(rows.repartitionByRange(*keys).sortWithinPartitions(*keys)).withColumn("part", F.shiftright(at, 33)).withColumn("number", at.bitwiseAND(F.lit((1 << 33) - 1)))
+    before, starts = 0, []
+    for part, n in sorted(map(tuple, ordered.groupBy("part").agg(F.count("*")).collect())):
+        starts.append((part, before))
+        before += n
+    starts = rows.sparkSession.createDataFrame(starts, "part long, before long")
+    return ordered.join(F.broadcast(starts), "part").withColumn("number", F.col("number") + F.col("before")).drop("part", "before")
+
+
+def pack_in_order(docs: DataFrame, order: str, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+    """Tokenize ``docs`` and pack them so that sequences follow the column ``order``, which tells all rows apart.
+
+    Pieces of equal length may swap places.  So sequences are shuffled, which spreads the places for each
+    length evenly over them, and of each length the pieces take these places in their order.
+    The result is that of ``pack_documents`` with the ``ids`` of each piece, as little-endian unsigned 32-bit
+    integers; sequences are numbered from 0.
+    """
+    pieces = pin(token_pieces(docs, tokenizer_file, capacity, end_id, True, ("doc_id", order)))
+    placed = pin(pack(pieces.drop("ids"), capacity))  # tokens stay behind while pieces are sorted
+    turns = placed.select(F.col("sequence_id").alias("was"), F.xxhash64("sequence_id").alias("turn")).distinct()
+    turns = _numbered(turns, "turn", "was").select("was", F.col("number").alias("sequence_id"))
+    slots = placed.select(F.col("sequence_id").alias("was"), "offset", "length").join(turns, "was").drop("was")
+    slots = _numbered(slots, "length", "sequence_id", "offset").drop("length")
+    dealt = _numbered(placed.drop("sequence_id", "offset"), "length", order, "piece").join(slots, "number")
+    return dealt.join(pieces.select(order, "piece", "ids"), [order, "piece"]).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0, keep_ids: bool = False) -> DataFrame:
     """Tokenize ``docs`` (``doc_id``, ``text``) and pack all pieces; see ``token_pieces`` and ``pack``."""
     return pack(token_pieces(docs, tokenizer_file, capacity, end_id, keep_ids), capacity)

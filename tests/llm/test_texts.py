@@ -1,6 +1,7 @@
 """Operators on texts against plain versions of the same rules, on small odd tables."""
 
 import math
+import random
 import re
 from collections import Counter
 
@@ -173,6 +174,38 @@ def test_repeated_lines_leave_one_whole_passage(spark):
     assert line in left.first()["text"].split("\n")
 
 
+def test_short_lines_stay_and_lines_without_spaces_go(spark):
+    """Made-up code that shares closing brackets and rulers, and a long line of Chinese."""
+    code = [f"int f{i}(int x{i}) {{\n    if (x{i}) {{\n        return {i};\n    }}\n  }}\n}}\n\n{'-' * 300}\n}}\n" for i in range(30)]
+    chinese = "".join(chr(0x4E00 + i * 7 % 5000) for i in range(3000))
+    rows = [*enumerate(code), (40, f"a\n{chinese}\nb"), (41, f"c\n{chinese}\nd")]
+    left = line_dedup.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["row"]["doc_id"]: r["text"] for r in left.collect()} == dict(rows) | {41: "c\nd"}
+
+
+def test_planted_passages_are_those_of_plain_comparison(spark):
+    """Made-up lines; a line goes if it lies in a long enough passage that an earlier text, or place, has too."""
+    rng = random.Random(9)
+    line = lambda: " ".join(f"{rng.randrange(10**6):x}" for _ in range(rng.choice([0, 1, 2, 4, 9, 30])))
+    planted = [[line() for _ in range(rng.randint(25, 60))] for _ in range(8)]
+    texts = []
+    for _ in range(60):
+        parts = [rng.choice(planted) if rng.random() < 0.4 else [f"own {rng.random()} {line()}" for _ in range(rng.randint(1, 9))] for _ in range(5)]
+        texts.append([x for i, part in enumerate(parts) for x in [f"{rng.random()}", *part]])
+    earlier, want = set(), {}
+    for i, lines in enumerate(texts):
+        kept = []
+        for x in lines:
+            if x not in earlier or not x:
+                kept.append(x)
+            earlier.add(x)
+        want[i] = [x for x in kept if x]
+    left = line_dedup.without_repeated_passages(spark.createDataFrame([(i, "\n".join(x)) for i, x in enumerate(texts)], "doc_id long, text string").repartition(5))
+    short = {x for p in planted for x in p if len(x) < 4}
+    for r in left.collect():
+        assert [x for x in r["text"].split("\n") if x and x not in short] == [x for x in want[r["row"]["doc_id"]] if x not in short]
+
+
 def plain_fingerprint(text):
     words = WORD.findall(lower(text))
     shingles = [" ".join(words[i : i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])

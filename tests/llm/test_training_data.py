@@ -6,6 +6,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -27,6 +28,12 @@ def test_pieces_are_the_tokenizer_s_own_ids(docs, texts, tokenizer_file):
     assert found == {i: [*tokenizer.encode(x or "", add_special_tokens=False).ids, 0] for i, x in enumerate(texts)}
 
 
+def test_capitals_that_lower_to_two_characters(spark, tokenizer_file):
+    text = "\u0130\u0301stanbul \u0130x \u03a3"
+    packed = packing.pack_documents(spark.createDataFrame([(1, text)], "doc_id long, text string"), tokenizer_file, keep_ids=True).first()
+    assert np.frombuffer(packed["ids"], "<u4").tolist() == [*Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids, 0]
+
+
 def test_sequences_are_full_and_without_gaps(spark):
     rng = random.Random(2)
     lengths = [rng.choice([1, 2, 40, 64, 100, rng.randint(1, 100), rng.randint(30, 70)]) for _ in range(3000)]
@@ -93,8 +100,41 @@ def test_pipeline_keeps_what_is_clean(spark, marked, tmp_path):
         assert kept.columns == docs.columns, name
     assert {r["doc_id"] for r in kept.collect()} - {1000, 1002} == set(range(0, 400, 2))
     packed = corpus_pipeline.run(spark, os.fspath(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"]
     assert 0 < packed.count() <= 3 * 202
+    assert all(zlib.crc32(r["ids"]) == r["ids_crc32"] and len(r["ids"]) == 4 * r["length"] for r in packed.collect())
+
+
+def test_stages_take_columns_named_as_their_own(spark, marked, tmp_path):
+    """Names that the stages use themselves come through every one of them."""
+    docs, labels = marked
+    names = ("quality", "kept", "kept_hash", "root", "row", "hash", "text_hash", "place", "size", "position")
+    docs = docs.select("*", *(F.lit(i).alias(c) for i, c in enumerate(names)))
+    docs.write.parquet(os.fspath(tmp_path / "documents.parquet"))
+    labels.write.parquet(os.fspath(tmp_path / "labels.parquet"))
+    kept = spark.read.parquet(os.fspath(tmp_path / "documents.parquet"))
+    for i, (name, stage) in enumerate(corpus_pipeline.STAGES):
+        stage(spark, kept, os.fspath(tmp_path)).write.parquet(os.fspath(tmp_path / name))
+        kept = spark.read.parquet(os.fspath(tmp_path / name))
+        assert i == 4 or kept.columns == docs.columns, name
+    assert kept.count() > 0
+
+
+def test_sequences_follow_the_order_of_the_rows(spark, tokenizer_file):
+    rng = random.Random(7)
+    rows = [(i, " ".join(["word"] * rng.randint(1, 60)), i) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, place long").repartition(7)
+    packed = packing.pack_in_order(docs, "place", tokenizer_file, 128).collect()
+    assert sorted(r["doc_id"] for r in packed) == list(range(3000))
+    by_sequence = {}
+    for r in packed:
+        by_sequence.setdefault(r["sequence_id"], []).append(r)
+    for pieces in by_sequence.values():  # without gaps, and never too long
+        ends = [0, *(r["offset"] + r["length"] for r in sorted(pieces, key=lambda r: r["offset"]))]
+        assert sorted(r["offset"] for r in pieces) == ends[:-1] and ends[-1] <= 128
+    assert sorted(by_sequence) == list(range(len(by_sequence)))
+    order = [r["doc_id"] for s in sorted(by_sequence) for r in by_sequence[s]]
+    assert sum(abs(at - i) for at, i in enumerate(order)) / 3000 < 400  # a random order is off by 1000 on average
 
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
