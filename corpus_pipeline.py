@@ -11,7 +11,7 @@ from sensorflow.session import run_folder
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier doesn't reject; it learns from the labelled ones among them."""
-    model = quality.train(docs, jobs.table(spark, sf_dir, "labels"))
+    model = quality.train(docs.select("doc_id", "text"), jobs.table(spark, sf_dir, "labels"))
     return docs.where(quality.quality(docs["text"], model, spark) >= jobs.GOOD_FROM)
 
 
@@ -27,11 +27,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Of different texts with that id, or in a group without ids, the one with the smallest hash stays.
     """
-    groups = simhash.near_duplicates(docs, shingle=3, radius=2)
+    groups = simhash.near_duplicates(docs.select("doc_id", "text"), shingle=3, radius=2)
     first = groups.where("doc_id <=> component_id").groupBy("root", "component_id").agg(F.min("text_hash").alias("kept_hash"))
     first = first.select(F.col("component_id").alias("kept"), "kept_hash")
-    here = F.col("doc_id").eqNullSafe(F.col("kept")) & (F.xxhash64("text") == F.col("kept_hash"))
-    return docs.join(first, here).dropDuplicates(["kept", "kept_hash"]).select(docs.columns)
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("hash"))
+    here = F.col("id").eqNullSafe(F.col("kept")) & (F.col("hash") == F.col("kept_hash"))
+    return rows.join(first, here).dropDuplicates(["kept", "kept_hash"]).select("row.*")
 
 
 def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +40,22 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     return mixing.training_order(mixing.mix(docs, mixing.curriculum(jobs.MIX_WEIGHTS), jobs.MOST_REPEATS))
 
 
+def stored_place(docs: DataFrame) -> DataFrame:
+    """Texts and ids with ``place``, an integer that grows in the order in which the rows were written.
+
+    Spark numbers the files that it writes in the order of their rows.  Rows that come from elsewhere have
+    the order in which they are read.
+    """
+    if not docs.inputFiles():
+        return docs.select("doc_id", "text", F.monotonically_increasing_id().alias("place"))
+    number = lambda pattern: F.coalesce(F.regexp_extract("_metadata.file_name", pattern, 1).try_cast("long"), F.lit(0))
+    place = number(r"^part-(\d+)") * (1 << 44) + number(r"-c(\d+)") * (1 << 34) + F.col("_metadata.row_index")
+    return docs.select("doc_id", "text", place.alias("place"))
+
+
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token pieces with their places in the training sequences."""
-    return packing.pack_documents(docs, jobs.tokenizer_file(), jobs.SEQUENCE_TOKENS).drop("ids")
+    """Each document's tokens in pieces, with their places in training sequences that follow the order of the rows."""
+    return packing.pack_in_order(stored_place(docs), "place", jobs.tokenizer_file(), jobs.SEQUENCE_TOKENS)
 
 
 STAGES = [
