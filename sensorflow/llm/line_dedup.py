@@ -178,6 +178,6 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     )
     again = held.where("hash is null").select("doc_id", "text_hash", "start", "end")
     drop = later.union(again).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("whole_hash"), docs["text"].alias("whole"))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("whole_hash"))
     left = rows.join(drop, F.col("id").eqNullSafe(F.col("of")) & (F.col("whole_hash") == F.col("of_text")), "left")
-    return left.select("row", without("whole", "ranges").alias("left")).select("row", "left.text", "left.removed")
+    return left.select("row", without("row.text", "ranges").alias("left")).select("row", "left.text", "left.removed")
