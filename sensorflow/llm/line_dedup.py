@@ -9,7 +9,7 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.session import pin
@@ -164,17 +164,20 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     without = F.pandas_udf(_without, "struct<text: string, removed: int>")
     narrow = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, text_hash long, hash long, start int, end int, before array<long>, after array<long>"
-    whole = narrow.mapInArrow(lambda batches: _held(batches, True), f"{schema}, chunk string")
-    first = F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "before", "after"))).alias("first")
-    same = whole.groupBy("hash", "chunk").agg(first, F.max("doc_id").alias("last"), F.max(F.col("doc_id").isNull()).alias("unnamed"), F.count("*").alias("n"))
+    whole = narrow.mapInArrow(lambda batches: _held(batches, True), f"{schema}, chunk string").select("doc_id", "hash", "chunk")
+    known = F.col("doc_id").isNotNull()
+    same = whole.groupBy("hash", "chunk").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.max(~known).alias("unnamed"), F.count("*").alias("n"))
     # A hash that stands for different passages removes none.
     one = same.groupBy("hash").agg(*(F.first(c).alias(c) for c in ("first", "last", "unnamed", "n")), F.count("*").alias("texts"))
-    repeated = pin(one.where("texts = 1 and first is not null and (first.doc_id < last or unnamed)").select("hash", "first", "n"))
+    repeated = pin(one.where("texts = 1 and (first < last or first is not null and unnamed)").select("hash", "first", "n"))
     held = pin(narrow.mapInArrow(lambda batches: _held(batches, False), schema))  # without content, for several joins
     most = HOT * (repeated.agg(F.sum("n")).first()[0] or 0)
-    matched = held.join(F.broadcast(repeated.where(F.col("n") > most)), "hash").union(held.join(repeated.where(F.col("n") <= most), "hash"))
-    later = matched.where("doc_id is null or doc_id > first.doc_id").select(
-        "doc_id", "text_hash", (F.col("start") - _common("before", "first.before")).alias("start"), (F.col("end") + _common("after", "first.after")).alias("end")
+    theirs = F.min(F.when(F.col("doc_id") == F.col("first"), F.struct("start", "before", "after")))
+    frequent = held.join(F.broadcast(repeated.where(F.col("n") > most)), "hash")
+    frequent = frequent.join(F.broadcast(frequent.groupBy("hash").agg(theirs.alias("theirs"))), "hash")
+    others = held.join(repeated.where(F.col("n") <= most), "hash").withColumn("theirs", theirs.over(Window.partitionBy("hash")))
+    later = frequent.unionByName(others).where("doc_id is null or doc_id > first").select(
+        "doc_id", "text_hash", (F.col("start") - _common("before", "theirs.before")).alias("start"), (F.col("end") + _common("after", "theirs.after")).alias("end")
     )
     again = held.where("hash is null").select("doc_id", "text_hash", "start", "end")
     drop = later.union(again).groupBy(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_text")).agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
