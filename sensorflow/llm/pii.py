@@ -42,7 +42,7 @@ card [[card|4000001234567899]] was charged again
 card number [[card|4000-0012-3456-7899]] on file
 password = [[secret|"k8Zq3vT9xLw2"]] in the file
 token = [[secret|"9f86d081884c7d659a2feaa0c55ad015a3bf4f1b"]]
-api_key: [[secret|sk_test_4eC39HqLyjWDarjtT1zdp7dc]] must go
+api_key: [[secret|made_up_7hQ2xW9bLr4TnZ5vKc81]] must go
 secret = [[secret|"b1946ac92492d2347c6235b4d2611184"]] in the settings
 the quick brown fox jumps over the lazy dog .
 In 1998 they sold 1,200 units for 35.50 each, about 12 percent more.
