@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -17,65 +18,77 @@ from sensorflow.session import pin
 #: Every task holds the counts of words with over this part of all tokens, which are fewer than this;
 #: the counts of all others are joined.
 FREQUENT = 1 << 17
-#: Outputs of the softmax: classes of as many words each. The first output is any other word.
-CLASSES = WORDS = 16
-OUTPUTS = CLASSES * WORDS
-#: Buckets for pairs of preceding words.
-PAIRS = 1024
+#: Each class has as many classes below it, down to single words.
+WAYS = 16
+#: Most levels of classes.  Words beyond their last classes' number share one and are told apart by their counts.
+LEVELS = 5
+#: Fewest and most rows of weights; between them there is one for every sixteen different words.  Tasks hold
+#: the weights and two tables as large, which is 200 MB at most.
+LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 20
+#: Odd numbers that spread hashes, of the last word, the one before it, both, and the class.
+SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+#: Added to the counts that scale a step, so that contexts seen a few times weigh little.
+DAMPING = 20
 #: Added to each count.
 PRIOR = 0.1
 #: The end of a text is a token; as a word it is empty, which no word is.
 END = b""
 
 
-def _features(code: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Rows of the weights that are active after the two words before: always, last, skipped, both."""
-    last, skipped = code >> 8 & 255, code >> 16
-    both = (last * 2654435761 + skipped * 40503 >> 7) % PAIRS
-    return np.zeros_like(code), 1 + last, 1 + OUTPUTS + skipped, 1 + 2 * OUTPUTS + both
-
-
-ROWS = 1 + 2 * OUTPUTS + PAIRS
-
-
 @dataclass
 class Model:
-    """Weights by feature: of the classes, and of the words within each class."""
-
-    classes: np.ndarray
-    words: np.ndarray
+    """A tree of classes, and the weights that contexts give to the branches below a class.
 
-    def probabilities(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of each class, and of each word of the output's own class, for (skipped, last, output) codes."""
-        own, rows = (code & 255) // WORDS, _features(code)
-
-        def softmax(x: np.ndarray) -> np.ndarray:
-            x = np.exp(x - x.max(axis=1, keepdims=True))
-            return x / x.sum(axis=1, keepdims=True)
-
-        return softmax(sum(self.classes[r] for r in rows)), softmax(sum(self.words[r, own] for r in rows))
+    ``log_shares`` holds an array for each level: the logs of the shares that the branches of each class
+    have in its tokens.  Without weights the probability of a word is thus its share of all tokens.
+    ``log_masses`` holds the log count of the tokens in each last class.
+    """
 
-    def log10(self, code: np.ndarray) -> np.ndarray:
-        """Log probabilities of the outputs; each different code is computed once."""
-        code, back = np.unique(code, return_inverse=True)
-        out = np.empty(len(code))
-        for at in range(0, len(code), 1 << 17):
-            part = code[at : at + (1 << 17)]
-            of_class, of_word = self.probabilities(part)
-            each, y = np.arange(len(part)), part & 255
-            out[at : at + len(part)] = np.log10(of_class[each, y // WORDS]) + np.log10(of_word[each, y % WORDS])
-        return out[back]
+    log_shares: list[np.ndarray]
+    log_masses: np.ndarray
+    weights: np.ndarray
+
+    def branches(self, words: np.ndarray, last: np.ndarray, skipped: np.ndarray) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+        """For each level: the rows of active weights, the branch of each word, and the probabilities of all branches."""
+        leaf, ones = (words % np.uint64(len(self.log_masses))).astype(np.int64), np.ones(WAYS, np.float32)
+        contexts = [last * SPREAD[0], skipped * SPREAD[1], last * SPREAD[1] + skipped * SPREAD[2]]
+        shift = np.uint64(64 - (len(self.weights) - 1).bit_length())
+        for level, log_share in enumerate(self.log_shares):
+            below = WAYS ** (len(self.log_shares) - level - 1)
+            node, own = leaf // below // WAYS, leaf // below % WAYS
+            place = (node + WAYS**level).astype(np.uint64) * SPREAD[3]
+            rows = [((c ^ place) * SPREAD[0] >> shift).astype(np.int64) for c in contexts]
+            x = log_share.take(node, axis=0)
+            for row in rows:
+                x += self.weights.take(row, axis=0)
+            np.exp(x, out=x)  # weights are bounded, so this can't overflow
+            x /= (x @ ones)[:, None]
+            yield rows, own, x
+
+    def log10(self, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Log probabilities of the words' last classes, each less the log count of all words in it."""
+        out = np.empty(len(words))
+        for at, part in _events(words, ends):
+            found = np.zeros(len(part[0]))
+            for _, own, p in self.branches(*part):
+                found += np.log10(np.maximum(p.ravel().take(np.arange(len(own)) * WAYS + own), 1e-30))
+            leaf = (part[0] % np.uint64(len(self.log_masses))).astype(np.int64)
+            out[at : at + len(found)] = found - self.log_masses[leaf] / np.log(10)
+        return out
+
+
+def _events(words: np.ndarray, ends: np.ndarray, size: int = 1 << 14) -> Iterator[tuple[int, tuple[np.ndarray, ...]]]:
+    """Hashes of the tokens, of the ones before them, and of those before these, in parts; before a text stand ends."""
+    last, skipped = np.roll(words, 1), np.roll(words, 2)
+    starts = np.append(0, ends[:-1])
+    last[starts] = skipped[starts] = crc32(END)
+    skipped[starts[ends - starts > 1] + 1] = crc32(END)
+    for at in range(0, len(words), size):
+        yield at, tuple(x[at : at + size] for x in (words, last, skipped))
 
 
-def _codes(ranks: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """For each token the two outputs before it and its own; before a text stand two ends."""
-    output = np.where(ranks < OUTPUTS - 1, ranks + 1, 0)
-    last, skipped = np.roll(output, 1), np.roll(output, 2)
-    starts = np.append(0, ends[:-1])
-    last[starts] = skipped[starts] = 1
-    seconds = starts[ends - starts > 1] + 1
-    skipped[seconds] = 1
-    return skipped << 16 | last << 8 | output
+def _hashes(words: list[list[bytes]], n: int) -> np.ndarray:
+    return np.fromiter((crc32(w) for x in words for w in x), np.uint64, n)
 
 
 def _tokens(texts: list[str | None], rank: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
@@ -102,63 +115,72 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
-def _contexts(texts: DataFrame, shared) -> DataFrame:
-    """How often each output follows each two others: at most 256 to the third power rows."""
+def untrained(counts: DataFrame) -> Model:
+    """A tree over the counted words, which fall into the last classes by their hash, without weights.
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes = []
-            for part in _parts(batch["text"]):
-                _, ranks, ends = _tokens(part, shared.value)
-                codes.append(_codes(ranks, ends))
-            if codes:
-                code, n = np.unique(np.concatenate(codes), return_counts=True)
-                yield pd.DataFrame({"code": code, "n": n})
-
-    return texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-
-
-def fit(contexts: DataFrame, steps: int = 10) -> Model:
-    """Ascend the likelihood of all counted contexts; tasks add up expected and observed counts.
-
-    A step goes along the gradient (observed less expected), scaled by the larger of the two.  The
-    table has a bounded number of rows, whatever the corpus, so a fixed number of tasks suits it.
+    Classes and rows of weights grow with the number of different words.  Each last class has room for an unseen word.
     """
-    model = Model(np.zeros((ROWS, CLASSES)), np.zeros((ROWS, CLASSES, WORDS)))
+    distinct = counts.count()
+    levels = next((x for x in range(1, LEVELS) if WAYS**x >= distinct), LEVELS)
+    leaf = (F.crc32("word") % WAYS**levels).cast("int").alias("leaf")
+    found = counts.groupBy(leaf).agg(F.sum(F.col("count") + PRIOR).alias("mass")).toPandas()
+    mass = np.full(WAYS**levels, PRIOR)
+    mass[found["leaf"].to_numpy(int)] += found["mass"].to_numpy(float)
+    branches = [mass.reshape(WAYS**x, WAYS, -1).sum(axis=2) for x in range(levels)]
+    log_shares = [np.log(x / x.sum(axis=1, keepdims=True)).astype(np.float32) for x in branches]
+    rows = min(max(1 << (distinct // WAYS).bit_length(), LEAST_ROWS), MOST_ROWS)
+    return Model(log_shares, np.log(mass), np.zeros((rows, WAYS), np.float32))
+
+
+def fit(texts: DataFrame, model: Model, steps: int = 4, rate: float = 0.5) -> Model:
+    """Ascend the likelihood of ``text``, each step on its share of the partitions, so that all are read once.
+
+    With fewer partitions than steps they are read again.  Tasks add up how often each branch was taken and
+    how often it was expected; Spark adds these up by blocks of weights.  A step goes along the gradient
+    (observed less expected), scaled by the larger of the two.
+    """
+    shares, block = min(steps, max(texts.rdd.getNumPartitions(), 1)), 64
+    width = block * 2 * WAYS
 
     def gradient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums = np.zeros((2, ROWS, CLASSES + OUTPUTS))
-        now = shared.value
+        now, sums = shared.value, None
         for batch in batches:
-            for at in range(0, len(batch), 1 << 16):
-                part = batch.iloc[at : at + (1 << 16)]
-                code, n = part["code"].to_numpy(), part["n"].to_numpy(float)
-                of_class, of_word = now.probabilities(code)
-                y = code & 255
-                for row in _features(code):
-                    sums[0] += np.bincount(row * (CLASSES + OUTPUTS) + y // WORDS, n, sums[0].size).reshape(sums[0].shape)
-                    sums[0] += np.bincount(row * (CLASSES + OUTPUTS) + CLASSES + y, n, sums[0].size).reshape(sums[0].shape)
-                    for k in range(CLASSES):
-                        sums[1, :, k] += np.bincount(row, n * of_class[:, k], ROWS)
-                        place = row * CLASSES + y // WORDS
-                        sums[1, :, CLASSES + k :: WORDS] += np.bincount(place, n * of_word[:, k], ROWS * CLASSES).reshape(ROWS, CLASSES)
-        yield pd.DataFrame({"sums": [sums.astype(np.float32).tobytes()]})
+            for part in _parts(batch["text"]):
+                words = [[*lower_words(x), END] for x in part]
+                ends = np.cumsum([len(x) for x in words])
+                sums = np.zeros((len(now.weights), 2 * WAYS), np.float32) if sums is None else sums
+                for _, event in _events(_hashes(words, int(ends[-1])), ends):
+                    for rows, own, p in now.branches(*event):
+                        for row in rows:
+                            np.add.at(sums.reshape(-1), row * (2 * WAYS) + own, np.float32(1))
+                            order = np.argsort(row)
+                            row = row[order]
+                            first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
+                            sums[row[first], WAYS:] += np.add.reduceat(p.take(order, axis=0), first)
+        if sums is not None:
+            sums = sums.reshape(-1, width)
+            used = np.flatnonzero(sums.any(axis=1))
+            for at in range(0, len(used), 1000):
+                some = used[at : at + 1000]
+                yield pd.DataFrame({"block": some, "sums": [x.tobytes() for x in sums[some]]})
 
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(2 * ROWS * (CLASSES + OUTPUTS), np.float32)
+        total = defaultdict(lambda: np.zeros(width, np.float32))
         for batch in batches:
-            for sums in batch["sums"]:
-                total += np.frombuffer(sums, np.float32)
-        yield pd.DataFrame({"sums": [total.tobytes()]})
-
-    for _ in range(steps):
-        shared = contexts.sparkSession.sparkContext.broadcast(model)
-        parts = contexts.mapInPandas(gradient, "sums binary").repartition(1)  # one row from each task
-        total = parts.mapInPandas(add, "sums binary").first()["sums"]
+            for at, sums in zip(batch["block"], batch["sums"]):
+                total[at] += np.frombuffer(sums, np.float32)
+        yield pd.DataFrame({"block": list(total), "sums": [x.tobytes() for x in total.values()]})
+
+    for step in range(steps):
+        shared = texts.sparkSession.sparkContext.broadcast(model)
+        some = texts.select("text").where(F.spark_partition_id() % shares == step % shares)
+        parts = some.mapInPandas(gradient, "block int, sums binary").repartition("block")
+        weights = model.weights.copy()
+        for at, sums in parts.mapInPandas(add, "block int, sums binary").toPandas().itertuples(index=False):
+            observed, expected = np.frombuffer(sums, np.float32).reshape(block, 2, WAYS).swapaxes(0, 1)
+            weights[at * block : (at + 1) * block] += rate * (observed - expected) / (np.maximum(observed, expected) + DAMPING)
         shared.destroy()
-        observed, expected = np.frombuffer(total, np.float32).astype(float).reshape(2, ROWS, CLASSES + OUTPUTS)
-        step = 0.7 * (observed - expected) / (np.maximum(observed, expected) + 5)
-        model = Model(model.classes + step[:, :CLASSES], model.words + step[:, CLASSES:].reshape(ROWS, CLASSES, WORDS))
+        model = Model(model.log_shares, model.log_masses, weights)
     return model
 
 
@@ -169,9 +191,10 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     ``n_tokens``, ``n_known`` (tokens that the training texts have), ``train_tokens``, ``base_score``
     (log10 probability by smoothed counts of single tokens) and ``score`` (by the model).
 
-    The model is a softmax over classes of frequent words and one over the words of a class, with
-    features of the word before, the one before that, and both, hashed.  All rarer words are one
-    output, shared out among them by their smoothed counts, so a text of any words has a probability.
+    The model is a softmax over classes of words, then one over the classes within the chosen one, and so
+    on.  Its features are the word before, the one before that, and both, hashed, however rare they are.
+    The few words in one last class share its probability by their smoothed counts, and so does an unseen
+    word, so a text of any words has a probability.
     Counts of the most frequent words are known to every task; those of others, none of which can
     be a large share of all tokens, are joined.  Null texts count as empty, and every row is kept.
     """
@@ -186,8 +209,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     known = np.append(ends, top["count"]).astype(float)
     weight = np.append(np.log10(known + PRIOR), np.zeros(FREQUENT + 1 - len(known)))
     mass = total + PRIOR * (distinct + 1)
-    others = max(mass - float((known[: OUTPUTS - 1] + PRIOR).sum()), PRIOR)
-    model = context.broadcast((fit(pin(_contexts(train, rank).repartition(16))), weight))
+    model = context.broadcast((fit(train, untrained(counts)), weight))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         maxent, weights = model.value
@@ -199,27 +221,28 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 starts = np.append(0, stops[:-1])
                 add = lambda x: np.add.reduceat(x, starts)
                 own = weights[ranks]
-                shared = ranks >= OUTPUTS - 1
                 whole = pd.DataFrame({
-                    "row": rows["row"].to_numpy(), "doc_id": rows["doc_id"].array, "held_out": rows["held_out"].to_numpy(), "word": None,
+                    "row": rows["row"].to_numpy(), "doc_id": rows["doc_id"].array, "held_out": rows["held_out"].to_numpy(), "word": None, "times": 0,
                     "n": stops - starts, "n_known": add((ranks < FREQUENT).astype(int)) - (1 - seen),
-                    "base": add(own), "score": add(maxent.log10(_codes(ranks, stops)) + np.where(shared, own - np.log10(others), 0.0)),
+                    "base": add(own), "score": add(own + maxent.log10(_hashes(words, len(ranks)), stops)),
                 })
                 rare = np.flatnonzero(ranks == FREQUENT)
                 text = np.searchsorted(stops, rare, side="right")
-                rest = pd.DataFrame({"row": rows["row"].to_numpy()[text], "word": [words[t][i] for t, i in zip(text.tolist(), (rare - starts[text]).tolist())]})
+                times = Counter((t, words[t][i]) for t, i in zip(text.tolist(), (rare - starts[text]).tolist()))
+                at_row = np.fromiter((t for t, _ in times), np.int64, len(times))
+                rest = pd.DataFrame({"row": rows["row"].to_numpy()[at_row], "word": [w for _, w in times], "times": list(times.values())})
                 yield whole
                 yield rest.assign(doc_id=None, held_out=None, n=0, n_known=0, base=0.0, score=0.0)[list(whole.columns)]
 
-    schema = "row long, doc_id long, held_out boolean, word binary, n long, n_known long, base double, score double"
+    schema = "row long, doc_id long, held_out boolean, word binary, times long, n long, n_known long, base double, score double"
     scored = docs.withColumn("row", F.monotonically_increasing_id()).mapInPandas(score, schema)
     # Rows for whole texts have a key that is no word, each its own, so they spread over the tasks.
     keyed = scored.withColumn("key", F.coalesce("word", F.concat(F.lit(" "), F.col("row").cast("string")).cast("binary")))
     joined = keyed.join(counts.select(F.col("word").alias("key"), "count"), "key", "left")
-    rare = F.when(F.col("word").isNotNull(), F.log10(F.coalesce("count", F.lit(0)) + PRIOR)).otherwise(0.0)
+    rare = F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + PRIOR)
     return joined.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n").alias("n_tokens"),
-        (F.sum("n_known") + F.count(F.when(F.col("word").isNotNull(), F.col("count")))).alias("n_known"),
+        F.sum(F.col("n_known") + F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + rare).alias("base"), F.sum(F.col("score") + rare).alias("score"),
     ).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),

@@ -4,7 +4,9 @@ import math
 import random
 import re
 from collections import Counter
+from zlib import crc32
 
+import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
@@ -257,3 +259,26 @@ def test_language_model_learns_word_order(spark):
     rows = [(i, "red fox runs far away " * (1 + i % 3)) for i in range(60)]
     scored = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 6 == 0)
     assert all(r["score"] > 0.5 * r["base_score"] for r in scored.where("held_out").collect())
+
+
+def test_language_model_tells_rare_words_apart(spark):
+    # Made-up words: each occurs too rarely to matter to counts of single tokens, but always in the same company.
+    rows = [(i, f"left{i % 40} right{i % 40} then " * 3) for i in range(400)] + [(1000, "left7 right7 then"), (1001, "left7 right8 then")]
+    scored = lm.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 1000)
+    got = {r["doc_id"]: r for r in scored.where("held_out").collect()}
+    assert math.isclose(got[1000]["base_score"], got[1001]["base_score"])
+    assert got[1000]["score"] > got[1001]["score"] + 0.5
+
+
+def test_language_model_is_a_distribution_that_grows_with_the_vocabulary(spark):
+    counts = lambda n: spark.range(n).select(F.concat(F.lit("w"), "id").cast("binary").alias("word"), (F.col("id") + 1).alias("count"))
+    small, large = lm.untrained(counts(200)), lm.untrained(counts(100_000))
+    assert len(small.log_masses) < len(large.log_masses) and len(small.weights) < len(large.weights)
+    trained = lm.fit(spark.createDataFrame([("w1 w2 w3 " * 9,), (None,), ("",)], "text string"), small)
+    # After w1 and w2: the words of a class share its probability, so one hash for each class covers all words.
+    classes = np.arange(len(trained.log_masses), dtype=np.uint64)
+    words = np.column_stack([np.full_like(classes, crc32(b"w1")), np.full_like(classes, crc32(b"w2")), classes]).ravel()
+    found = trained.log10(words, np.arange(3, len(words) + 1, 3))[2::3] + trained.log_masses / np.log(10)
+    assert math.isclose((10**found).sum(), 1, rel_tol=1e-3)
+    w3 = crc32(b"w3") % len(classes)
+    assert found[w3] > np.log10(np.exp(small.log_masses[w3]) / np.exp(small.log_masses).sum()) + 0.3
