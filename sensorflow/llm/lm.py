@@ -28,7 +28,7 @@ LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 20
 #: Odd numbers that spread hashes, of the last word, the one before it, both, and the class.
 SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 #: Added to the counts that scale a step, so that contexts seen a few times weigh little.
-DAMPING = 20
+DAMPING = 5
 #: Added to each count.
 PRIOR = 0.1
 #: The end of a text is a token; as a word it is empty, which no word is.
@@ -135,15 +135,17 @@ def untrained(counts: DataFrame) -> Model:
 def fit(texts: DataFrame, model: Model, steps: int = 4, rate: float = 0.5) -> Model:
     """Ascend the likelihood of ``text``, each step on its share of the partitions, so that all are read once.
 
-    With fewer partitions than steps they are read again.  Tasks add up how often each branch was taken and
-    how often it was expected; Spark adds these up by blocks of weights.  A step goes along the gradient
-    (observed less expected), scaled by the larger of the two.
+    With fewer partitions than steps they are read again.  Tasks add up how often each branch was taken, and
+    how often when the model itself draws one for each token, which is what it expects on average; Spark adds
+    these up by blocks of weights.  A step goes along the gradient (observed less expected), scaled by the
+    larger of the two.
     """
     shares, block = min(steps, max(texts.rdd.getNumPartitions(), 1)), 64
     width = block * 2 * WAYS
 
     def gradient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        now, sums = shared.value, None
+        now, sums, draw = shared.value, None, np.random.default_rng(0)
+        upto, ones = np.triu(np.ones((WAYS, WAYS), np.float32)), np.ones(WAYS, np.float32)
         for batch in batches:
             for part in _parts(batch["text"]):
                 words = [[*lower_words(x), END] for x in part]
@@ -151,12 +153,11 @@ def fit(texts: DataFrame, model: Model, steps: int = 4, rate: float = 0.5) -> Mo
                 sums = np.zeros((len(now.weights), 2 * WAYS), np.float32) if sums is None else sums
                 for _, event in _events(_hashes(words, int(ends[-1])), ends):
                     for rows, own, p in now.branches(*event):
+                        passed = (p @ upto < draw.random(len(p), np.float32)[:, None]).astype(np.float32) @ ones
+                        drawn = np.minimum(passed.astype(np.int64), WAYS - 1)
                         for row in rows:
                             np.add.at(sums.reshape(-1), row * (2 * WAYS) + own, np.float32(1))
-                            order = np.argsort(row)
-                            row = row[order]
-                            first = np.flatnonzero(np.append(True, row[1:] != row[:-1]))
-                            sums[row[first], WAYS:] += np.add.reduceat(p.take(order, axis=0), first)
+                            np.add.at(sums.reshape(-1), row * (2 * WAYS) + WAYS + drawn, np.float32(1))
         if sums is not None:
             sums = sums.reshape(-1, width)
             used = np.flatnonzero(sums.any(axis=1))
