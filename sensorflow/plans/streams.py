@@ -11,18 +11,21 @@ from sensorflow.plans.backfill import batch_window_backfill
 from sensorflow.session import ensure_utc, run_folder
 from sensorflow.sources.dimension import ParquetDimension
 from sensorflow.sources.landing import landed_file_stream
-from sensorflow.sources.records import RECORD_KEY, record_file_stream
+from sensorflow.sources.records import RECORD_KEY, after_offsets, latest_offsets, record_file_stream, up_to_offsets
 from sensorflow.sources.replay import empty_folder, moment, stage_landing, stage_topic
 from sensorflow.sources.sinks import BatchTable, ConsoleSink, TopicSink
 from sensorflow.sources.tables import read_table
 from sensorflow.streaming.ingest import EnrichAsArrived, EnrichToTable, ParseToTables
 from sensorflow.streaming.ledger import OffsetLedger, account
 from sensorflow.streaming.service import run_service
+from sensorflow.streaming.starts import offsets_of_first_start, with_skipped_records
 from sensorflow.streaming.summary import latest_summary, run_summary
 from sensorflow.streaming.windows import Delivery, run_until_caught_up, run_window_job
 
 #: Where the jobs that show a restart are stopped.
 STOP = "2024-03-09 12:00:00"
+#: Where the job that reads only new records is first started.
+START = "2024-03-09 12:00:30"
 
 
 def _delivery(run: str) -> Delivery:
@@ -156,6 +159,19 @@ def service_first_start(spark: SparkSession, tables: str) -> DataFrame:
     return _service_run(spark, tables, None)
 
 
+def service_start_at_latest(spark: SparkSession, tables: str, start: str = START) -> DataFrame:
+    """The window job first started on a topic in use, from its latest offsets, and which results are incomplete for it."""
+    ensure_utc(spark)
+    run = run_folder(spark, "start-at-latest")
+    stage_topic(spark, tables, f"{run}/topic")
+    snap, records = inputs.snapshot(spark, tables), inputs.records(spark, tables)
+    offsets = offsets_of_first_start(f"{run}/start", latest_offsets(records, moment(start)))
+    new = after_offsets(record_file_stream(spark, f"{run}/topic"), offsets)
+    run_window_job(new, snap, _delivery(run), f"{run}/checkpoint")
+    skipped = inputs.timed_readings(up_to_offsets(records, offsets))
+    return with_skipped_records(_aggregates(spark, run), skipped, snap)
+
+
 def aggregates_merge_upsert(spark: SparkSession, tables: str) -> DataFrame:
     streamed = stream_window_aggregates(spark, tables)
     folder = run_folder(spark, "aggregates-table")

@@ -7,7 +7,7 @@ record is identified by its partition and offset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,6 +35,24 @@ def distinct_records(records: DataFrame, *extra_keys: str) -> DataFrame:
     return records.dropDuplicates([*RECORD_KEY, *extra_keys])
 
 
+def latest_offsets(records: DataFrame, before: Column) -> DataFrame:
+    """``kafka_partition, last``: the last offset of each partition that was appended before a moment."""
+    return records.where(F.col("kafka_ts") < before).groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last"))
+
+
+def after_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Records beyond ``offsets``, stored or as a stream; a partition that has none there is read whole."""
+    # One row for each partition of the topic, so the table is small whatever the topic holds.
+    joined = records.join(F.broadcast(offsets), "kafka_partition", "left")
+    return joined.where("last is null or kafka_offset > last").select(*records.columns)
+
+
+def up_to_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The records that :func:`after_offsets` leaves out."""
+    joined = records.join(F.broadcast(offsets), "kafka_partition")
+    return joined.where("kafka_offset <= last").select(*records.columns)
+
+
 def kafka_record_stream(
     spark: SparkSession,
     bootstrap_servers: str,

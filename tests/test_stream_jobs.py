@@ -5,12 +5,17 @@ import io
 import math
 
 import pytest
+from helpers import records as made_records, seed_snapshot, wire
 from pyspark.sql import functions as F
 
-from sensorflow.plans import audits, backfill, history, readings, streams
+from sensorflow.operators.enrich import enrich
 from sensorflow.operators.parse import parse_records
+from sensorflow.operators.windows import window_aggregates
+from sensorflow.plans import audits, backfill, history, inputs, readings, streams
+from sensorflow.sources.records import after_offsets, latest_offsets, up_to_offsets
 from sensorflow.sources.replay import moment
 from sensorflow.sources.tables import read_table
+from sensorflow.streaming.starts import offsets_of_first_start, with_skipped_records
 
 
 def _rows(df, cols=None):
@@ -130,3 +135,41 @@ def test_history_counts_what_the_backfills_count(spark, sf001):
     assert sums["day"]["archive_readings"] == events(backfill.archive_window_backfill(spark, sf001))
     assert sums["day"]["topic_readings"] == events(backfill.batch_window_backfill(spark, sf001))
     assert sums["day"]["landed_readings"] <= events(backfill.landing_window_aggregates(spark, sf001))
+
+
+def test_start_at_latest_reads_only_new_records(spark, sf001):
+    got = _quiet(streams.service_start_at_latest, spark, sf001).collect()
+    records = read_table(spark, sf001, "sensor_messages")
+    last = {}
+    for r in records.where(F.col("kafka_ts") < moment(streams.START)).select("kafka_partition", "kafka_offset").collect():
+        last[r[0]] = max(last.get(r[0], -1), r[1])
+    new = F.lit(False)
+    for p in [r[0] for r in records.select("kafka_partition").distinct().collect()]:
+        new = new | ((F.col("kafka_partition") == p) & (F.col("kafka_offset") > last.get(p, -1)))
+    read = records.where(new)
+    mark = parse_records(read).agg(F.max("event_time") - F.expr("INTERVAL 2 SECONDS")).first()[0]
+    want = backfill.backfill_from_records(read, inputs.snapshot(spark, sf001)).where(F.col("window_end") <= F.lit(mark))
+    n = lambda r: tuple("NaN" if x != x else x for x in r)
+    assert sorted((n(r[:-1]) for r in got), key=repr) == _rows(want)
+    whole = {(r["window_start"], r["device_type"]): r["events_count"] for r in backfill.batch_window_backfill(spark, sf001).collect()}
+    assert all(r["events_count"] + r["skipped_records"] == whole[r["window_start"], r["device_type"]] for r in got)
+    assert got
+
+
+def test_later_starts_keep_the_offsets_of_the_first(spark, sf001, tmp_path):
+    records = read_table(spark, sf001, "sensor_messages")
+    first = offsets_of_first_start(str(tmp_path / "start"), latest_offsets(records, moment(streams.START)))
+    again = offsets_of_first_start(str(tmp_path / "start"), latest_offsets(records, moment("2024-03-10 12:00:00")))
+    assert _rows(first) == _rows(again) == _rows(latest_offsets(records, moment(streams.START)))
+
+
+def test_skipped_records_are_counted_by_window(spark):
+    # Partition 0 is read from its third record on; partition 1 has no earlier record and is read whole.
+    old = made_records(spark, [wire(4, "10:00:05.000", 20, 50), wire(4, "10:00:09.000", 21, 51), wire(4, "10:00:40.000", 22, 52), wire(4, "10:01:01.000", 23, 53)])
+    topic = old.unionByName(old).unionByName(made_records(spark, [wire(1, "10:00:50.000", 24, 54)], partition=1))
+    offsets, snap = spark.createDataFrame([(0, 1)], "kafka_partition int, last long"), seed_snapshot(spark)
+    read, skipped = (inputs.timed_readings(f(topic, offsets)) for f in (after_offsets, up_to_offsets))
+    found = with_skipped_records(window_aggregates(enrich(read, snap.lookup_side())), skipped, snap)
+    assert sorted((r["window_time"], r["device_type"], r["events_count"], r["skipped_records"]) for r in found.collect()) == [
+        ("10:00", "Датчик температуры", 1, 0), ("10:00", "Метеостанция", 1, 2), ("10:01", "Метеостанция", 1, 0),
+    ]
