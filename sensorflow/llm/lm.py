@@ -31,6 +31,8 @@ SPREAD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0
 DAMPING = 5
 #: Added to each count.
 PRIOR = 0.1
+#: The driver gets the tokens of so many last classes, and the steps of so many rows of weights, as one string of bytes.
+CLASS_BLOCK, ROW_BLOCK = 1 << 12, 64
 #: The end of a text is a token; as a word it is empty, which no word is.
 END = b""
 
@@ -87,8 +89,8 @@ def _events(words: np.ndarray, ends: np.ndarray, size: int = 1 << 14) -> Iterato
         yield at, tuple(x[at : at + size] for x in (words, last, skipped))
 
 
-def _hashes(words: list[list[bytes]], n: int) -> np.ndarray:
-    return np.fromiter((crc32(w) for x in words for w in x), np.uint64, n)
+def _hashes(words: list[list[bytes]]) -> np.ndarray:
+    return np.fromiter((crc32(w) for x in words for w in x), np.uint64, sum(map(len, words)))
 
 
 def _tokens(texts: list[str | None], rank: dict[bytes, int]) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
@@ -115,6 +117,25 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("count"))
 
 
+def _class_masses(counts: DataFrame, classes: int) -> np.ndarray:
+    """The smoothed counts of the words in each last class, which comes to the driver as bytes and not as rows."""
+    size = min(classes, CLASS_BLOCK)
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        found = defaultdict(lambda: np.zeros(size))
+        for batch in batches:
+            for block, some in batch.groupby("block"):
+                found[block][some["leaf"].to_numpy() % size] = some["mass"].to_numpy()
+        yield pd.DataFrame({"block": list(found), "masses": [x.tobytes() for x in found.values()]})
+
+    leaves = counts.groupBy((F.crc32("word") % classes).cast("int").alias("leaf")).agg(F.sum(F.col("count") + PRIOR).alias("mass"))
+    blocks = leaves.withColumn("block", F.floor(F.col("leaf") / size).cast("int")).repartition("block")
+    mass = np.full(classes, PRIOR)
+    for block, masses in blocks.mapInPandas(pack, "block int, masses binary").collect():
+        mass[block * size : (block + 1) * size] += np.frombuffer(masses)
+    return mass
+
+
 def untrained(counts: DataFrame) -> Model:
     """A tree over the counted words, which fall into the last classes by their hash, without weights.
 
@@ -122,10 +143,7 @@ def untrained(counts: DataFrame) -> Model:
     """
     distinct = counts.count()
     levels = next((x for x in range(1, LEVELS) if WAYS**x >= distinct), LEVELS)
-    leaf = (F.crc32("word") % WAYS**levels).cast("int").alias("leaf")
-    found = counts.groupBy(leaf).agg(F.sum(F.col("count") + PRIOR).alias("mass")).toPandas()
-    mass = np.full(WAYS**levels, PRIOR)
-    mass[found["leaf"].to_numpy(int)] += found["mass"].to_numpy(float)
+    mass = _class_masses(counts, WAYS**levels)
     branches = [mass.reshape(WAYS**x, WAYS, -1).sum(axis=2) for x in range(levels)]
     log_shares = [np.log(x / x.sum(axis=1, keepdims=True)).astype(np.float32) for x in branches]
     rows = min(max(1 << (distinct // WAYS).bit_length(), LEAST_ROWS), MOST_ROWS)
@@ -138,20 +156,19 @@ def fit(texts: DataFrame, model: Model, steps: int = 4, rate: float = 0.5) -> Mo
     With fewer partitions than steps they are read again.  Tasks add up how often each branch was taken, and
     how often when the model itself draws one for each token, which is what it expects on average; Spark adds
     these up by blocks of weights.  A step goes along the gradient (observed less expected), scaled by the
-    larger of the two.
+    larger of the two.  Only the steps themselves come to the driver.
     """
-    shares, block = min(steps, max(texts.rdd.getNumPartitions(), 1)), 64
-    width = block * 2 * WAYS
+    shares, width = min(steps, max(texts.rdd.getNumPartitions(), 1)), ROW_BLOCK * 2 * WAYS
 
     def gradient(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         now, sums, draw = shared.value, None, np.random.default_rng(0)
         upto, ones = np.triu(np.ones((WAYS, WAYS), np.float32)), np.ones(WAYS, np.float32)
         for batch in batches:
             for part in _parts(batch["text"]):
-                words = [[*lower_words(x), END] for x in part]
-                ends = np.cumsum([len(x) for x in words])
+                hashes = [_hashes([[*lower_words(x), END]]) for x in part]  # the words themselves are not kept
+                ends = np.cumsum([len(x) for x in hashes])
                 sums = np.zeros((len(now.weights), 2 * WAYS), np.float32) if sums is None else sums
-                for _, event in _events(_hashes(words, int(ends[-1])), ends):
+                for _, event in _events(np.concatenate(hashes), ends):
                     for rows, own, p in now.branches(*event):
                         passed = (p @ upto < draw.random(len(p), np.float32)[:, None]).astype(np.float32) @ ones
                         drawn = np.minimum(passed.astype(np.int64), WAYS - 1)
@@ -165,21 +182,24 @@ def fit(texts: DataFrame, model: Model, steps: int = 4, rate: float = 0.5) -> Mo
                 some = used[at : at + 1000]
                 yield pd.DataFrame({"block": some, "sums": [x.tobytes() for x in sums[some]]})
 
+    def step_along(sums: np.ndarray) -> bytes:
+        observed, expected = sums.reshape(ROW_BLOCK, 2, WAYS).swapaxes(0, 1)
+        return (rate * (observed - expected) / (np.maximum(observed, expected) + DAMPING)).tobytes()
+
     def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = defaultdict(lambda: np.zeros(width, np.float32))
         for batch in batches:
             for at, sums in zip(batch["block"], batch["sums"]):
                 total[at] += np.frombuffer(sums, np.float32)
-        yield pd.DataFrame({"block": list(total), "sums": [x.tobytes() for x in total.values()]})
+        yield pd.DataFrame({"block": list(total), "step": [step_along(x) for x in total.values()]})
 
     for step in range(steps):
         shared = texts.sparkSession.sparkContext.broadcast(model)
         some = texts.select("text").where(F.spark_partition_id() % shares == step % shares)
         parts = some.mapInPandas(gradient, "block int, sums binary").repartition("block")
         weights = model.weights.copy()
-        for at, sums in parts.mapInPandas(add, "block int, sums binary").toPandas().itertuples(index=False):
-            observed, expected = np.frombuffer(sums, np.float32).reshape(block, 2, WAYS).swapaxes(0, 1)
-            weights[at * block : (at + 1) * block] += rate * (observed - expected) / (np.maximum(observed, expected) + DAMPING)
+        for at, change in parts.mapInPandas(add, "block int, step binary").collect():
+            weights[at * ROW_BLOCK : (at + 1) * ROW_BLOCK] += np.frombuffer(change, np.float32).reshape(ROW_BLOCK, WAYS)
         shared.destroy()
         model = Model(model.log_shares, model.log_masses, weights)
     return model
@@ -216,8 +236,8 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         maxent, weights = model.value
         seen = int(ends > 0)
         for batch in batches:
-            for at in range(0, len(batch), 2000):
-                rows = batch.iloc[at : at + 2000]
+            for at in range(0, len(batch), 500):
+                rows = batch.iloc[at : at + 500]
                 words, ranks, stops = _tokens(rows["text"].tolist(), rank.value)
                 starts = np.append(0, stops[:-1])
                 add = lambda x: np.add.reduceat(x, starts)
@@ -225,7 +245,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
                 whole = pd.DataFrame({
                     "row": rows["row"].to_numpy(), "doc_id": rows["doc_id"].array, "held_out": rows["held_out"].to_numpy(), "word": None, "times": 0,
                     "n": stops - starts, "n_known": add((ranks < FREQUENT).astype(int)) - (1 - seen),
-                    "base": add(own), "score": add(own + maxent.log10(_hashes(words, len(ranks)), stops)),
+                    "base": add(own), "score": add(own + maxent.log10(_hashes(words), stops)),
                 })
                 rare = np.flatnonzero(ranks == FREQUENT)
                 text = np.searchsorted(stops, rare, side="right")

@@ -282,3 +282,13 @@ def test_language_model_is_a_distribution_that_grows_with_the_vocabulary(spark):
     assert math.isclose((10**found).sum(), 1, rel_tol=1e-3)
     w3 = crc32(b"w3") % len(classes)
     assert found[w3] > np.log10(np.exp(small.log_masses[w3]) / np.exp(small.log_masses).sum()) + 0.3
+
+
+def test_class_counts_come_in_blocks(spark):
+    words = [f"w{i}".encode() for i in range(9000)]
+    counts = spark.createDataFrame([(w, i) for i, w in enumerate(words)], "word binary, count long")
+    for classes in (16, 1 << 16):
+        want = np.full(classes, lm.PRIOR)
+        for i, w in enumerate(words):
+            want[crc32(w) % classes] += i + lm.PRIOR
+        assert np.allclose(lm._class_masses(counts, classes), want)
