@@ -1,6 +1,7 @@
 """The streaming jobs over replays of stored tables, compared with batch jobs over the same tables."""
 
 import contextlib
+import datetime
 import io
 import math
 
@@ -13,7 +14,7 @@ from sensorflow.operators.parse import parse_records
 from sensorflow.operators.windows import window_aggregates
 from sensorflow.plans import audits, backfill, history, inputs, readings, streams
 from sensorflow.sources.records import after_offsets, latest_offsets, up_to_offsets
-from sensorflow.sources.replay import moment
+from sensorflow.sources.replay import moment, stage_landing
 from sensorflow.sources.tables import read_table
 from sensorflow.streaming.starts import offsets_of_first_start, with_skipped_records
 
@@ -173,3 +174,15 @@ def test_skipped_records_are_counted_by_window(spark):
     assert sorted((r["window_time"], r["device_type"], r["events_count"], r["skipped_records"]) for r in found.collect()) == [
         ("10:00", "Датчик температуры", 1, 0), ("10:00", "Метеостанция", 1, 2), ("10:01", "Метеостанция", 1, 0),
     ]
+
+
+def test_landed_files_are_replayed_as_they_are(spark, tmp_path):
+    # Made-up names and lines.
+    names = [None, "_a b/%2F.jsonl", *(f"gw/{i}.jsonl" for i in range(600))]
+    rows = [(name, datetime.datetime(2024, 3, 8), n, None if n == 2 else f"{name} \u00e9 {n}") for name in names for n in (3, 1, 2)]
+    lines = spark.createDataFrame(rows, "file_name string, file_mtime timestamp, line_no int, line string")
+    lines.write.parquet(str(tmp_path / "landing_lines.parquet"))
+    stage_landing(spark, str(tmp_path), str(tmp_path / "landing"))
+    files = [x for x in (tmp_path / "landing").rglob("*") if x.is_file()]
+    assert sorted(x.read_text("utf-8") for x in files) == sorted(f"{x} \u00e9 1\n\n{x} \u00e9 3\n" for x in names)
+    assert len({x.parent for x in files}) <= 256  # a folder for each file would have to be listed on its own
