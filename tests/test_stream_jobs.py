@@ -13,6 +13,7 @@ from sensorflow.operators.enrich import enrich
 from sensorflow.operators.parse import parse_records
 from sensorflow.operators.windows import window_aggregates
 from sensorflow.plans import audits, backfill, history, inputs, readings, streams
+from sensorflow.sources.landing import LISTING_TASKS, landed_file_stream
 from sensorflow.sources.records import after_offsets, latest_offsets, up_to_offsets
 from sensorflow.sources.replay import moment, stage_landing
 from sensorflow.sources.tables import read_table
@@ -186,3 +187,8 @@ def test_landed_files_are_replayed_as_they_are(spark, tmp_path):
     files = [x for x in (tmp_path / "landing").rglob("*") if x.is_file()]
     assert sorted(x.read_text("utf-8") for x in files) == sorted(f"{x} \u00e9 1\n\n{x} \u00e9 3\n" for x in names)
     assert len({x.parent for x in files}) <= 256  # a folder for each file would have to be listed on its own
+
+
+def test_landed_files_are_listed_by_few_tasks(spark, tmp_path):
+    assert landed_file_stream(spark, str(tmp_path)).isStreaming
+    assert int(spark.conf.get(LISTING_TASKS)) <= 4 * spark.sparkContext.defaultParallelism
