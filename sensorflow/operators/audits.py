@@ -37,7 +37,9 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
 def payload_fields(records: DataFrame) -> DataFrame:
     """Field names and JSON types of all payloads that are objects, each record once.
 
-    A record is reduced to its distinct names and types before repeats are removed.
+    Repeats are removed by bits: for each name and type, 64 neighbouring offsets of a partition share one
+    number, in which each offset sets its own bit however often it comes.  Records without an offset are
+    told apart by their time.
     """
     parsed = records.select("kafka_ts", *RECORD_KEY, payload_entries("payload").alias("_raw")).where(is_object(F.col("_raw")))
     kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
@@ -47,9 +49,17 @@ def payload_fields(records: DataFrame) -> DataFrame:
         .otherwise("number")
     )
     fields = parsed.select("kafka_ts", *RECORD_KEY, F.explode(F.get(F.col("_raw.json.payload"), 0)).alias("field", "value"))
-    once = fields.select("kafka_ts", *RECORD_KEY, "field", json_type.alias("json_type")).distinct()
+    offset = F.col("kafka_offset")
+    held = fields.select(
+        "kafka_ts", "kafka_partition", "field", json_type.alias("json_type"), F.shiftright(offset, 6).alias("_offsets"),
+        F.when(offset.isNull(), F.col("kafka_ts")).alias("_apart"),
+        F.coalesce(F.expr("shiftleft(1L, cast(kafka_offset & 63 as int))"), F.lit(1).cast("bigint")).alias("_bit"),
+    )
+    once = held.groupBy("field", "json_type", "kafka_partition", "_offsets", "_apart").agg(
+        F.bit_or("_bit").alias("_bits"), F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen")
+    )
     return once.groupBy("field", "json_type").agg(
-        F.count(F.lit(1)).cast("bigint").alias("messages"), F.min("kafka_ts").alias("first_seen"), F.max("kafka_ts").alias("last_seen")
+        F.sum(F.bit_count("_bits")).cast("bigint").alias("messages"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
 
 

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import rows_of
+from sensorflow.operators.audits import payload_fields
 from sensorflow.operators.dimension import apply_update_batches
 from sensorflow.plans import audits, backfill, delivery, dimension, inputs, readings, views
+from sensorflow.sources.records import RECORD_SCHEMA
 from sensorflow.sources.tables import read_table
 from test_parsing import brute_parse
 
@@ -152,12 +154,20 @@ def test_payload_fields(spark, sf001, arrived):
 def test_repeated_and_nested_fields(spark):
     # Made-up payloads.
     from helpers import records
-    from sensorflow.operators.audits import payload_fields
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     got = payload_fields(records(spark, ['{"a":1,"a":"1","a":2.5,"":null}', '{"a":{"b":1,"b":2}}', '{"a":1} x', "[1]", None, "null", "{}"]))
     assert rows_of(got, ["field", "json_type", "messages"]) == [("", "null", 1), ("a", "number", 1), ("a", "object", 1), ("a", "string", 1)]
 
 
+def test_repeats_are_counted_by_neighbouring_offsets(spark):
+    offsets = [*range(200), *range(100), 5_000_000_000, None, None]
+    rows = [(0, x, dt.datetime(2024, 3, 8, 0, 0, (x or 0) % 60), '{"a":1}') for x in offsets]
+    found = payload_fields(spark.createDataFrame(rows, RECORD_SCHEMA))
+    assert rows_of(found, ["field", "json_type", "messages"]) == [("a", "number", 202)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [x for x in plan.splitlines() if "hashpartitioning" in x and "kafka_offset" in x]
+
+
 def test_names_in_force(spark, sf001, arrived):
     updates = read_table(spark, sf001, "device_type_updates")
     stored, changes = read_table(spark, sf001, "device_types"), collections.defaultdict(list)
