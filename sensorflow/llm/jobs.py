@@ -30,11 +30,16 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """How many words of each document a mix of the sources by weight takes, and when in training."""
+    """How many words of each document a mix of the sources by weight takes, and when in training.
+
+    The documents come in the order in which training first takes them, then those that it leaves out.
+    """
     mixed = mixing.mix(table(spark, tables, "documents"), mixing.curriculum(MIX_WEIGHTS), MOST_REPEATS)
-    return mixed.select(
+    told = mixed.select(
         "row.doc_id", "size", "source_size", "target", (F.size("positions") * F.col("size")).alias("taken"), "positions"
     )
+    # Ids part the documents that are left out, which have no position, among the sorted ranges.
+    return told.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
 
 
 def passages_removed(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import functions as F
 
-from sensorflow.llm import licenses, line_dedup, lm, mixing, pii, simhash
+from sensorflow.llm import jobs, licenses, line_dedup, lm, mixing, pii, simhash
 from sensorflow.llm.text import lower_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -67,6 +67,14 @@ def test_mix_takes_each_source_near_its_target(spark, docs, no_docs):
     assert mixing.mix(no_docs, plan, 3).count() == 0
 
 
+def test_documents_come_in_the_order_of_training(spark, tmp_path):
+    rows = [(i, "abc"[i % 3], "word " * (1 + i % 7)) for i in range(600)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = jobs.source_mix(spark, str(tmp_path)).collect()
+    first = [r["positions"][0] if r["positions"] else math.inf for r in found]
+    assert first == sorted(first) and first[0] < first[-1] and {r["doc_id"] for r in found} == set(range(600))
+
+
 def test_license_names_stand_where_their_words_do(docs, no_docs, texts):
     phrases = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
     for r in licenses.license_places(docs).where("doc_id is not null").collect():
